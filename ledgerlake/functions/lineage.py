@@ -12,6 +12,9 @@ from ledgerlake._columns import as_column
 
 RunTs = str | dt.datetime | None
 
+# Logical run time the named jobs use unless the caller passes the real one.
+DEFAULT_RUN_TS = "2026-02-01 00:00:00"
+
 
 def ingestion_time(run_ts: RunTs = None) -> Column:
     """The run time of a job, one value for every row.

@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.functions.lineage import RunTs
+from ledgerlake.functions.lineage import DEFAULT_RUN_TS, RunTs
 from ledgerlake.plans import gold
 from ledgerlake.plans.silver import silver
 
-RUN_TS = "2026-02-01 00:00:00"
+RUN_TS = DEFAULT_RUN_TS
 
 
 # --- silver -------------------------------------------------------------------------------
