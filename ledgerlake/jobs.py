@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.lineage import DEFAULT_RUN_TS, RunTs
-from ledgerlake.plans import gold
+from ledgerlake.operators import ml, rollups
+from ledgerlake.plans import audits, gold, models, training
 from ledgerlake.plans.silver import silver
+from ledgerlake.sources.feeds import read_feed
 
 RUN_TS = DEFAULT_RUN_TS
 
@@ -113,3 +115,179 @@ def loan_risk_scoring(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_
     return gold.loan_risk_scoring(silver(spark, source_dir, "loans", run_ts),
                                   silver(spark, source_dir, "loan_payments", run_ts),
                                   silver(spark, source_dir, "accounts", run_ts))
+
+
+# --- rollups ------------------------------------------------------------------------------
+
+def loans_by_customer(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS) -> DataFrame:
+    """Loan count, total principal and mean interest rate per customer (silver loans)."""
+    return rollups.loans_by_customer(silver(spark, source_dir, "loans", run_ts))
+
+
+def payment_owner(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS) -> DataFrame:
+    """Every silver payment with its owning customer, once per loan row of its loan."""
+    return rollups.payment_owner(silver(spark, source_dir, "loan_payments", run_ts),
+                                 silver(spark, source_dir, "loans", run_ts))
+
+
+def payments_by_customer(spark: SparkSession, source_dir: str,
+                         run_ts: RunTs = RUN_TS) -> DataFrame:
+    """Amount paid, payment count and failed payments per customer through each loan."""
+    return rollups.payments_by_customer(silver(spark, source_dir, "loan_payments", run_ts),
+                                        silver(spark, source_dir, "loans", run_ts))
+
+
+def payments_by_loan(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS) -> DataFrame:
+    """Amount paid, payment count and failed payments per loan id, orphans included."""
+    return rollups.payments_by_loan(silver(spark, source_dir, "loan_payments", run_ts),
+                                    silver(spark, source_dir, "loans", run_ts))
+
+
+def accounts_by_customer(spark: SparkSession, source_dir: str,
+                         run_ts: RunTs = RUN_TS) -> DataFrame:
+    """Account count, total and mean balance and suspended accounts per customer."""
+    return rollups.accounts_by_customer(silver(spark, source_dir, "accounts", run_ts))
+
+
+def balance_by_customer(spark: SparkSession, source_dir: str,
+                        run_ts: RunTs = RUN_TS) -> DataFrame:
+    """Mean balance and account count per customer."""
+    return rollups.balance_by_customer(silver(spark, source_dir, "accounts", run_ts))
+
+
+def transactions_by_account(spark: SparkSession, source_dir: str,
+                            run_ts: RunTs = RUN_TS) -> DataFrame:
+    """Signed amount total and transaction count per account."""
+    return rollups.transactions_by_account(silver(spark, source_dir, "transactions", run_ts))
+
+
+def transactions_by_customer(spark: SparkSession, source_dir: str,
+                             run_ts: RunTs = RUN_TS) -> DataFrame:
+    """Transaction totals per customer through the accounts the customer owns."""
+    return rollups.transactions_by_customer(silver(spark, source_dir, "transactions", run_ts),
+                                            silver(spark, source_dir, "accounts", run_ts))
+
+
+# --- audits -------------------------------------------------------------------------------
+
+def date_parsing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every distinct raw date text of the feeds parses under the strict rule."""
+    return audits.date_parsing(spark, source_dir)
+
+
+def interest_rate_parsing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every distinct raw interest-rate text parses into a percentage."""
+    return audits.interest_rate_parsing(spark, source_dir)
+
+
+def row_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pipe-joined content fingerprint of every raw customer row."""
+    return audits.row_fingerprints(read_feed(spark, source_dir, "bank_customers"))
+
+
+def row_fingerprints_json(spark: SparkSession, source_dir: str) -> DataFrame:
+    """JSON content fingerprint of every raw customer row (NULL placement matters)."""
+    return audits.row_fingerprints(read_feed(spark, source_dir, "bank_customers"), "json")
+
+
+def bronze_reject_report(spark: SparkSession, source_dir: str,
+                         run_ts: RunTs = RUN_TS) -> DataFrame:
+    """Rows read, rejected, collapsed and written by each silver job."""
+    return audits.bronze_reject_report(spark, source_dir, run_ts)
+
+
+def orphan_payments(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS) -> DataFrame:
+    """Silver payments whose loan id matches no silver loan."""
+    return audits.orphan_payments(silver(spark, source_dir, "loan_payments", run_ts),
+                                  silver(spark, source_dir, "loans", run_ts))
+
+
+def duplicate_loan_fanout(spark: SparkSession, source_dir: str,
+                          run_ts: RunTs = RUN_TS) -> DataFrame:
+    """Loan ids on several silver loan rows and how they multiply their payments."""
+    return audits.duplicate_loan_fanout(silver(spark, source_dir, "loans", run_ts),
+                                        silver(spark, source_dir, "loan_payments", run_ts))
+
+
+# --- training data and models -------------------------------------------------------------
+
+def ml_clean_loans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw loans cleaned for model training: parsed, required fields present, no dedup."""
+    return training.ml_clean_loans(read_feed(spark, source_dir, "loans"))
+
+
+def ml_clean_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw payments cleaned for model training: parsed, filled, loan id present."""
+    return training.ml_clean_payments(read_feed(spark, source_dir, "loan_payments"))
+
+
+def payment_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-loan payment behaviour features and the default label."""
+    return training.payment_features(ml_clean_payments(spark, source_dir))
+
+
+def ml_training_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loan terms, payment features and default label for every loan with payments."""
+    return training.ml_training_table(ml_clean_loans(spark, source_dir),
+                                      payment_features(spark, source_dir))
+
+
+def train_test_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seeded, key-hashed 80/20 assignment of the training rows."""
+    return models.train_test_split(ml_training_table(spark, source_dir))
+
+
+def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unscaled feature vectors and labels of the default classifier."""
+    return models.assemble_features(ml_training_table(spark, source_dir))
+
+
+def loan_default_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out loans scored by the logistic default model (label-leaking features)."""
+    return models.default_classifier(ml_training_table(spark, source_dir))
+
+
+def leak_free_default_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out loans scored by a default model without the payment status counts."""
+    return models.default_classifier(ml_training_table(spark, source_dir),
+                                     training.LEAK_FREE_FEATURES)
+
+
+def payment_total_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out loans with actual and least-squares predicted total payment amount."""
+    return models.payment_regression(ml_training_table(spark, source_dir))
+
+
+def default_model_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test rows and share predicted correctly by the default model."""
+    return ml.accuracy(loan_default_classifier(spark, source_dir))
+
+
+def confusion_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out loans counted by actual and predicted default class."""
+    return ml.confusion_matrix(loan_default_classifier(spark, source_dir))
+
+
+def classification_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support with overall averages."""
+    return ml.classification_report(loan_default_classifier(spark, source_dir))
+
+
+def payment_model_r_squared(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coefficient of determination of the payment regression on held-out loans."""
+    return ml.r_squared(payment_total_regression(spark, source_dir),
+                        "actual_total_payment_amount", "predicted_total_payment_amount")
+
+
+def scored_loans_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First five scored held-out loans in a repeatable order."""
+    return models.preview(loan_default_classifier(spark, source_dir),
+                          ["loan_id", "customer_id", "loan_type", "principal",
+                           "interest_rate", "total_payment_amount"])
+
+
+def payment_predictions_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First five held-out payment predictions in a repeatable order."""
+    return models.preview(payment_total_regression(spark, source_dir),
+                          ["loan_id", "customer_id", "loan_type", "principal",
+                           "interest_rate"])
