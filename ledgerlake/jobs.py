@@ -9,13 +9,24 @@ results are repeatable; a scheduler passes the real run time.
 
 from __future__ import annotations
 
+import hashlib
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.lineage import DEFAULT_RUN_TS, RunTs
 from ledgerlake.operators import ml, rollups
-from ledgerlake.plans import audits, gold, models, training
+from ledgerlake.plans import alerts, audits, gold, lakehouse, models, training
+from ledgerlake.plans import silver as silver_plan
 from ledgerlake.plans.silver import silver
-from ledgerlake.sources.feeds import read_feed
+from ledgerlake.sources import schema_check
+from ledgerlake.sources.feeds import feed_path, read_feed, stream_feed
+from ledgerlake.sources.storage import lakehouse_root
+from ledgerlake.specs import ALERT_FILES_SCHEMA, FEED_SCHEMAS, SPECS
+from ledgerlake.streaming import alerts as stream_alerts
+from ledgerlake.streaming import payments as stream_payments
+from ledgerlake.streaming import transactions as stream_txns
+from ledgerlake.streaming.batches import read_sink
 
 RUN_TS = DEFAULT_RUN_TS
 
@@ -291,3 +302,164 @@ def payment_predictions_preview(spark: SparkSession, source_dir: str) -> DataFra
     return models.preview(payment_total_regression(spark, source_dir),
                           ["loan_id", "customer_id", "loan_type", "principal",
                            "interest_rate"])
+
+
+# --- schema checks ------------------------------------------------------------------------
+
+def bronze_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Problems of each raw feed against its declared columns and types (empty = all fine)."""
+    feeds = {f: spark.read.parquet(feed_path(source_dir, f)) for f in FEED_SCHEMAS}
+    return schema_check.schema_check(spark, feeds, FEED_SCHEMAS)
+
+
+def infer_bronze_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column types of the raw feeds inferred from their values, as a crawler would."""
+    return reduce(DataFrame.unionByName,
+                  [schema_check.infer_types(read_feed(spark, source_dir, f), f)
+                   for f in FEED_SCHEMAS])
+
+
+# --- lakehouse: write, register, refresh ----------------------------------------------------
+
+def lakehouse_refresh(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                      root: str | None = None) -> DataFrame:
+    """Refresh every silver table, then both gold tables from them; row count per table."""
+    return lakehouse.lakehouse_refresh(spark, source_dir, root or lakehouse_root(spark), run_ts)
+
+
+def register_silver_accounts(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                             root: str | None = None) -> DataFrame:
+    """Write and register silver accounts; rows per registered (year, month) partition."""
+    return lakehouse.register_silver_accounts(spark, source_dir, root or lakehouse_root(spark),
+                                              run_ts)
+
+
+def catalog_discovery(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                      root: str | None = None) -> DataFrame:
+    """Register the bronze feeds and silver folders; their columns, types and partitions."""
+    return lakehouse.catalog_discovery(spark, source_dir, root or lakehouse_root(spark), run_ts)
+
+
+def catalog_schema_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Schema differences between the registered bronze tables and their files now."""
+    return lakehouse.catalog_schema_refresh(spark, source_dir)
+
+
+def tag_pii(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+            root: str | None = None) -> DataFrame:
+    """The personal-data marking stored with the written silver customer table."""
+    return lakehouse.tag_pii(spark, source_dir, root or lakehouse_root(spark), run_ts)
+
+
+def silver_schema_guard(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                        root: str | None = None) -> DataFrame:
+    """Schema differences of each silver job against its stored table, with whether the
+    job allows them; disallowed overwrites are skipped."""
+    return lakehouse.silver_schema_guard(spark, source_dir, root or lakehouse_root(spark), run_ts)
+
+
+def silver_accounts_standalone(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                               root: str | None = None) -> DataFrame:
+    """Catalog-free account cleaning into one unpartitioned Parquet folder."""
+    bronze = read_feed(spark, source_dir, "deposit_accounts")
+    out = f"{root or lakehouse_root(spark)}/standalone/accounts/{_digest(source_dir)}"
+    return silver_plan.accounts_standalone(spark, bronze, out, run_ts)
+
+
+# --- alerts -------------------------------------------------------------------------------
+
+ALERT_THRESHOLD = 3
+
+
+def failed_payment_alerts(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                          threshold: int = ALERT_THRESHOLD) -> DataFrame:
+    """Customer 360 rows with more failed loan payments than the threshold."""
+    return alerts.failed_payment_alerts(customer_360(spark, source_dir, run_ts), threshold)
+
+
+def export_failed_payment_alerts(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                                 threshold: int = ALERT_THRESHOLD,
+                                 root: str | None = None) -> str:
+    """Write the alert rows as the CSV file that triggers notification; returns its folder."""
+    landing = f"{root or lakehouse_root(spark)}/landing/alerts/{_digest(source_dir)}"
+    alerts.export_alert_file(failed_payment_alerts(spark, source_dir, run_ts, threshold), landing)
+    return landing
+
+
+def alert_export_to_digest(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                           threshold: int = ALERT_THRESHOLD,
+                           root: str | None = None) -> DataFrame:
+    """Export the alert file, digest it into the notification and publish it to the outbox."""
+    base = f"{root or lakehouse_root(spark)}"
+    key = _digest(source_dir)
+    return alerts.export_to_digest(
+        spark, failed_payment_alerts(spark, source_dir, run_ts, threshold),
+        f"{base}/landing/alerts/{key}", f"{base}/outbox/export/{key}")
+
+
+# --- streams ------------------------------------------------------------------------------
+
+def _digest(source_dir: str) -> str:
+    return hashlib.md5(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def _stream_paths(spark: SparkSession, name: str, source_dir: str, root: str | None):
+    """Output folder and checkpoint of a stream over ``source_dir``.
+
+    The checkpoint sits inside the stream's own folder, so output and progress always
+    travel together: a restart resumes exactly where the written output ends.
+    """
+    base = f"{root or lakehouse_root(spark)}/streams/{name}/{_digest(source_dir)}"
+    return f"{base}/output", f"{base}/_checkpoint"
+
+
+def alert_file_lines(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Lines of each landed CSV alert file, processed once per file by a stream."""
+    sink, ckpt = _stream_paths(spark, "alert_file_lines", source_dir, root)
+    stream_alerts.start_alert_file_lines(
+        stream_feed(spark, source_dir, "alert_files", ALERT_FILES_SCHEMA), sink, ckpt
+    ).awaitTermination()
+    return read_sink(spark, sink, ["bucket", "object_key", "line_no", "line"])
+
+
+def alert_digest_stream(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Notification messages appended once per landed CSV alert file with data lines."""
+    outbox, ckpt = _stream_paths(spark, "alert_digest", source_dir, root)
+    stream_alerts.start_alert_digest(
+        stream_feed(spark, source_dir, "alert_files", ALERT_FILES_SCHEMA), outbox, ckpt
+    ).awaitTermination()
+    return read_sink(spark, outbox, ["bucket", "object_key", "event_time", "customer_count",
+                                     "subject", "message"])
+
+
+def alert_digest_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The alert digest computed in batch over all notifications."""
+    return alerts.alert_digest(read_feed(spark, source_dir, "alert_files"))
+
+
+def failed_payment_alerts_stream(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                                 threshold: int = ALERT_THRESHOLD,
+                                 root: str | None = None) -> DataFrame:
+    """Running failed-payment counts per customer from the payment stream, over threshold."""
+    base, ckpt = _stream_paths(spark, "failed_payment_counts", source_dir, root)
+    owners_path = f"{base}/loan_owners"
+    owners = silver(spark, source_dir, "loans", run_ts).select("loan_id", "customer_id")
+    owners.write.mode("overwrite").parquet(owners_path)
+    owners = spark.read.parquet(owners_path)
+    stream_payments.start_failed_payment_counts(
+        stream_feed(spark, source_dir, "loan_payments"), owners, threshold,
+        f"{base}/counts", f"{base}/alerts", ckpt, run_ts).awaitTermination()
+    return stream_payments.customers_over_threshold(
+        read_sink(spark, f"{base}/counts", ["customer_id", "failed_payments"]), threshold)
+
+
+def silver_transactions_stream(spark: SparkSession, source_dir: str,
+                               root: str | None = None) -> DataFrame:
+    """Silver transactions ingested incrementally by a restartable stream."""
+    table, ckpt = _stream_paths(spark, "silver_transactions", source_dir, root)
+    stream_txns.start_silver_transactions(
+        stream_feed(spark, source_dir, "account_txns"), table, ckpt).awaitTermination()
+    spec = SPECS["transactions"]
+    cols = [*spec.business_columns, spec.ingestion_column, "bronze_file_name", "row_hash",
+            *spec.partition_by]
+    return spark.read.parquet(table).select(*cols)

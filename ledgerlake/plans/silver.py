@@ -9,7 +9,6 @@ the lineage for the jobs downstream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from ledgerlake.functions.lineage import RunTs
 from ledgerlake.operators.cleaning import (
@@ -50,17 +49,14 @@ def publish_silver(df: DataFrame, spec: EntitySpec, root: str | None = None,
     write_partitioned(out, path, spec.partition_by,
                       allow_schema_change=spec.schema_change_allowed)
     if register:
-        register_table(spark, f"{SILVER_DB}.{spec.silver_table}", path, "parquet",
-                       partitioned=bool(spec.partition_by))
-        if bool(spec.partition_by):
-            spark.catalog.recoverPartitions(f"{SILVER_DB}.{spec.silver_table}")
+        name = f"{SILVER_DB}.{spec.silver_table}"
+        if not register_table(spark, name, path, "parquet", partitioned=bool(spec.partition_by)):
+            if spec.partition_by:
+                spark.catalog.recoverPartitions(name)
+            spark.catalog.refreshTable(name)
     return read_table(spark, path, out.schema, spec.partition_by)
 
 
-def silver_schema(df: DataFrame) -> T.StructType:
-    return df.schema
-
-
 def accounts_standalone(spark: SparkSession, bronze: DataFrame, out_path: str | None = None,
                         run_ts: RunTs = None) -> DataFrame:
     """The catalog-free account job: clean, then replace one unpartitioned Parquet folder

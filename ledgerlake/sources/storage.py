@@ -32,8 +32,8 @@ def lakehouse_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Shared folder for stream checkpoints and lineage cuts: ``spark.checkpoint.dir`` when
-    the cluster names one, else ``_checkpoints`` under the lakehouse root."""
+    """Shared folder for lineage cuts: ``spark.checkpoint.dir`` when the cluster names one,
+    else ``_checkpoints`` under the lakehouse root."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
