@@ -62,18 +62,28 @@ def row_fingerprints(customers: DataFrame, encoding: str = "pipe") -> DataFrame:
 
 def bronze_reject_report(spark: SparkSession, source_dir: str, run_ts: RunTs = None) -> DataFrame:
     """Per entity: rows read, rejected for a missing required value, collapsed as repeats,
-    and written by the silver job. rows_read = missing + duplicate + written."""
-    rows = []
+    and written by the silver job. rows_read = missing + duplicate + written.
+
+    Each count is a global aggregate of its own (partial counts per partition, one tiny
+    merge); the single-row results are stacked and summed per entity, so no join is needed.
+    """
+    zero = F.lit(0).cast("bigint")
+    parts = []
     for entity, spec in SPECS.items():
         bronze = read_feed(spark, source_dir, spec.feed)
         parsed = fill_defaults(parse_columns(bronze, spec), spec.fills)
         missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.required])
-        read = parsed.agg(F.count(F.lit(1)).alias("rows_read"),
-                          F.count_if(missing).alias("rows_missing_required"))
-        written = clean_entity(bronze, spec, run_ts).agg(F.count(F.lit(1)).alias("rows_written"))
-        rows.append(read.withColumn("entity", F.lit(entity))
-                    .join(written.withColumn("entity", F.lit(entity)), "entity"))
-    out = reduce(DataFrame.unionByName, rows)
+        parts.append(parsed.agg(F.count(F.lit(1)).alias("rows_read"),
+                                F.count_if(missing).alias("rows_missing_required"))
+                     .select(F.lit(entity).alias("entity"), "rows_read",
+                             "rows_missing_required", zero.alias("rows_written")))
+        parts.append(clean_entity(bronze, spec, run_ts)
+                     .agg(F.count(F.lit(1)).alias("rows_written"))
+                     .select(F.lit(entity).alias("entity"), zero.alias("rows_read"),
+                             zero.alias("rows_missing_required"), "rows_written"))
+    out = (reduce(DataFrame.unionByName, parts).groupBy("entity")
+           .agg(*[F.sum(c).alias(c) for c in ("rows_read", "rows_missing_required",
+                                               "rows_written")]))
     return out.select(
         "entity", "rows_read", "rows_missing_required",
         (F.col("rows_read") - F.col("rows_missing_required") - F.col("rows_written"))
