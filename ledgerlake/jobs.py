@@ -84,6 +84,12 @@ def silver_payments_latest(spark: SparkSession, source_dir: str,
     return silver(spark, source_dir, "loan_payments", run_ts, dedup="latest")
 
 
+def silver_accounts_latest(spark: SparkSession, source_dir: str,
+                           run_ts: RunTs = RUN_TS) -> DataFrame:
+    """Current state of each account: one row per account_id from the latest landing file."""
+    return silver(spark, source_dir, "accounts", run_ts, dedup="latest")
+
+
 def silver_customers_latest(spark: SparkSession, source_dir: str,
                             run_ts: RunTs = RUN_TS) -> DataFrame:
     """Current customer profile: one row per customer_id from the latest landing file."""

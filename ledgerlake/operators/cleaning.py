@@ -51,16 +51,19 @@ def keep_once(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
-def keep_greatest(df: DataFrame, keys: Sequence[str], order_col: str) -> DataFrame:
-    """One row per ``keys``: the row with the greatest ``order_col``.
+def keep_greatest(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+    """One row per ``keys``: the row greatest in ``order_cols`` (compared in order).
 
-    Runs as ``max_by`` in a hash aggregate, which combines map-side, so a key that holds a
-    large share of rows reaches the shuffle as one row per input partition.
+    Runs as ``max_by`` in an aggregate that combines map-side, so a key that holds a large
+    share of rows reaches the shuffle as one row per input partition. Ending the order with
+    a column that tells rows apart (such as row_hash) makes the choice independent of row
+    order and partitioning.
     """
     cols = df.columns
     packed = F.struct(*[F.col(f"`{c}`") for c in cols])
+    order = F.struct(*[F.col(c) for c in order_cols])
     return (df.groupBy(*keys)
-            .agg(F.max_by(packed, F.col(order_col)).alias("_kept"))
+            .agg(F.max_by(packed, order).alias("_kept"))
             .select(*[F.col("_kept")[c].alias(c) for c in cols]))
 
 
@@ -76,7 +79,7 @@ def clean_entity(bronze: DataFrame, spec: EntitySpec, run_ts: RunTs = None,
     * ``content`` - row_hash covers only the business columns, so it is the same in every
       run; rows equal in key and row_hash appear once, keeping the greatest file name.
     * ``latest`` - one row per entity id, taken from the greatest (most recently landed)
-      file name.
+      file name; among differing rows of that file, the one with the greatest row_hash.
     """
     if dedup not in DEDUP_MODES:
         raise ValueError(f"dedup must be one of {DEDUP_MODES}")
@@ -92,9 +95,9 @@ def clean_entity(bronze: DataFrame, spec: EntitySpec, run_ts: RunTs = None,
     if dedup == "file":
         df = keep_once(df, [spec.key, "row_hash"])
     elif dedup == "content":
-        df = keep_greatest(df, [spec.key, "row_hash"], "bronze_file_name")
+        df = keep_greatest(df, [spec.key, "row_hash"], ["bronze_file_name"])
     else:
-        df = keep_greatest(df, [spec.entity_id], "bronze_file_name")
+        df = keep_greatest(df, [spec.entity_id], ["bronze_file_name", "row_hash"])
     parts: dict[str, Column] = {}
     for name, date_col, part in spec.partitions:
         parts.update(date_parts(date_col, {name: part}))

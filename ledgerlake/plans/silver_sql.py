@@ -83,9 +83,12 @@ def silver_sql(spec: EntitySpec, dedup: str = "file", run_ts_sql: str = RUN_TS_S
     if dedup == "file":
         kept = f"SELECT DISTINCT * FROM ({hashed_sel}) h"
     else:
-        keys = f"{spec.key}, row_hash" if dedup == "content" else spec.entity_id
+        if dedup == "content":
+            keys, order = f"{spec.key}, row_hash", "bronze_file_name DESC"
+        else:
+            keys, order = spec.entity_id, "bronze_file_name DESC, row_hash DESC"
         kept = (f"SELECT * FROM ({hashed_sel}) h QUALIFY row_number() OVER "
-                f"(PARTITION BY {keys} ORDER BY bronze_file_name DESC) = 1")
+                f"(PARTITION BY {keys} ORDER BY {order}) = 1")
     return f"SELECT *{part_sel} FROM ({kept}) k"
 
 
@@ -99,6 +102,7 @@ SILVER_TRANSACTIONS_CONTENT_DEDUP_SQL = silver_sql(TRANSACTIONS, "content")
 SILVER_LOANS_LATEST_SQL = silver_sql(LOANS, "latest")
 SILVER_PAYMENTS_LATEST_SQL = silver_sql(LOAN_PAYMENTS, "latest")
 SILVER_CUSTOMERS_LATEST_SQL = silver_sql(CUSTOMERS, "latest")
+SILVER_ACCOUNTS_LATEST_SQL = silver_sql(ACCOUNTS, "latest")
 
 
 def silver_ctes(*entities: str) -> str:

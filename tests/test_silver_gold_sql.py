@@ -17,6 +17,10 @@ CASES = [
     (jobs.silver_transactions, silver_sql.SILVER_TRANSACTIONS_SQL),
     (jobs.silver_loans_content_dedup, silver_sql.SILVER_LOANS_CONTENT_DEDUP_SQL),
     (jobs.silver_transactions_content_dedup, silver_sql.SILVER_TRANSACTIONS_CONTENT_DEDUP_SQL),
+    (jobs.silver_loans_latest, silver_sql.SILVER_LOANS_LATEST_SQL),
+    (jobs.silver_payments_latest, silver_sql.SILVER_PAYMENTS_LATEST_SQL),
+    (jobs.silver_customers_latest, silver_sql.SILVER_CUSTOMERS_LATEST_SQL),
+    (jobs.silver_accounts_latest, silver_sql.SILVER_ACCOUNTS_LATEST_SQL),
     (jobs.customer_360, gold_sql.CUSTOMER_360_SQL),
     (jobs.customer_360_no_ingestion_time, gold_sql.CUSTOMER_360_NO_INGESTION_TIME_SQL),
     (jobs.customer_360_via_accounts, gold_sql.CUSTOMER_360_VIA_ACCOUNTS_SQL),
@@ -31,7 +35,7 @@ def test_matches_sql(spark, duck_small, job, sql):
     assert_same_rows(actual, expected)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:5], ids=[c[0].__name__ for c in CASES[:5]])
+@pytest.mark.parametrize("job,sql", CASES[:11], ids=[c[0].__name__ for c in CASES[:11]])
 def test_odd_rows_match_sql(spark, duck_odd, job, sql):
     actual = job(spark, data_dir("odd")).collect()
     expected = duck_odd.execute(sql).fetchall()
