@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,24 +62,35 @@ _TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2
 _CANDIDATES = ("boolean", "bigint", "double", "date", "timestamp")
 
 
+_DIGITS = [str(d) for d in range(10)]
+
+
 def _fits(col: F.Column, typ: str) -> F.Column:
+    """Whether a text value fits ``typ``. Cheap first-character and length tests come
+    first; codegen short-circuits ``AND``, so the regular expressions and casts only run on
+    values that could fit."""
+    first = F.substring(col, 1, 1)
     if typ == "boolean":
-        return col.rlike(_BOOLEAN_PATTERN)
+        return F.lower(col).isin("true", "false")
     if typ == "bigint":
-        return col.rlike(_INTEGER_PATTERN) & col.try_cast("bigint").isNotNull()
+        return (first.isin(*_DIGITS, "+", "-") & col.rlike(_INTEGER_PATTERN)
+                & col.try_cast("bigint").isNotNull())
     if typ == "double":
-        return col.rlike(DECIMAL_PATTERN)
+        return first.isin(*_DIGITS, "+", "-", ".") & col.rlike(DECIMAL_PATTERN)
     if typ == "date":
-        return col.rlike(ISO_DATE_PATTERN) & F.try_to_date(col, "yyyy-MM-dd").isNotNull()
-    return col.rlike(_TIMESTAMP_PATTERN) & col.try_cast("timestamp").isNotNull()
+        return (first.isin(*_DIGITS) & (F.length(col) == 10) & col.rlike(ISO_DATE_PATTERN)
+                & F.try_to_date(col, "yyyy-MM-dd").isNotNull())
+    return (first.isin(*_DIGITS) & F.length(col).between(16, 29)
+            & col.rlike(_TIMESTAMP_PATTERN) & col.try_cast("timestamp").isNotNull())
 
 
 def infer_types(df: DataFrame, table: str) -> DataFrame:
     """Infer a type for every column of a feed from its values, in one distributed pass.
 
-    Text columns are tested against each candidate type with built-in expressions inside a
-    single aggregate (partial aggregation on every partition, one tiny merge); columns that
-    are already typed keep their type. Output: table_name, column_name, position,
+    Each text value becomes a bitmask of the candidate types it fits; one ``bit_and`` per
+    column (a fixed-width buffer, aggregated partially on every partition) gives the types
+    that every non-NULL value fits, and the narrowest of those wins. Columns that are
+    already typed keep their type. Output: table_name, column_name, position,
     declared_type, inferred_type, non_null_values.
     """
     fields = df.schema.fields
@@ -86,18 +99,19 @@ def infer_types(df: DataFrame, table: str) -> DataFrame:
         c = F.col(f"`{f.name}`")
         aggs.append(F.count(c).alias(f"n{i}"))
         if isinstance(f.dataType, T.StringType):
-            for typ in _CANDIDATES:
-                aggs.append(F.count_if(_fits(c, typ)).alias(f"{typ}{i}"))
+            mask = reduce(lambda a, b: a.bitwiseOR(b), [
+                F.when(_fits(c, typ), F.lit(1 << k)).otherwise(F.lit(0))
+                for k, typ in enumerate(_CANDIDATES)])
+            aggs.append(F.bit_and(F.when(c.isNotNull(), mask)).alias(f"m{i}"))
     stats = df.agg(*aggs)
     rows = []
     for i, f in enumerate(fields):
         declared = f.dataType.simpleString()
         if isinstance(f.dataType, T.StringType):
             inferred = F.lit("string")
-            for typ in reversed(_CANDIDATES):
-                inferred = F.when(
-                    (F.col(f"n{i}") > 0) & (F.col(f"{typ}{i}") == F.col(f"n{i}")), F.lit(typ)
-                ).otherwise(inferred)
+            for k, typ in reversed(list(enumerate(_CANDIDATES))):
+                fits_all = (F.col(f"m{i}").bitwiseAND(F.lit(1 << k)) != 0)
+                inferred = F.when(fits_all, F.lit(typ)).otherwise(inferred)
         else:
             inferred = F.lit(declared)
         rows.append(F.struct(

@@ -83,3 +83,16 @@ def test_parsing_runs_without_python(spark):
     plan = df.select(parse_date("d"), parse_percent("r"), split_lines("d"),
                      row_hash(["d", "r"]), F.lit(1))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_infer_types_takes_the_narrowest_type_all_values_fit(spark):
+    from ledgerlake.sources.schema_check import infer_types
+
+    rows = [("1", "1.5", "2024-01-05", "2024-01-05 10:13:00", "true", "00123", None, 2.0),
+            ("-7", "3", "2023-12-31", "2024-01-05T09:15:00", "FALSE", "12345-6789", None, 1.0),
+            (None, "1e3", "2024-02-29", None, None, "00001", None, None)]
+    df = spark.createDataFrame(rows, "i string, d string, dt string, ts string, b string, "
+                                     "zip string, empty string, x double")
+    got = {r.column_name: r.inferred_type for r in infer_types(df, "t").collect()}
+    assert got == {"i": "bigint", "d": "double", "dt": "date", "ts": "timestamp",
+                   "b": "boolean", "zip": "string", "empty": "string", "x": "double"}
