@@ -68,7 +68,8 @@ def keep_greatest(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str])
 
 
 def clean_entity(bronze: DataFrame, spec: EntitySpec, run_ts: RunTs = None,
-                 dedup: str = "file", source_col: str = "src_file") -> DataFrame:
+                 dedup: str = "file", source_col: str = "src_file",
+                 hash_encoding: str = "pipe") -> DataFrame:
     """Silver rows of one entity from its raw feed.
 
     ``dedup`` chooses how copies collapse:
@@ -80,6 +81,9 @@ def clean_entity(bronze: DataFrame, spec: EntitySpec, run_ts: RunTs = None,
       run; rows equal in key and row_hash appear once, keeping the greatest file name.
     * ``latest`` - one row per entity id, taken from the greatest (most recently landed)
       file name; among differing rows of that file, the one with the greatest row_hash.
+
+    ``hash_encoding="json"`` fingerprints a JSON rendering instead of the pipe-join, so
+    rows whose values differ only in where a NULL or a ``|`` falls no longer hash alike.
     """
     if dedup not in DEDUP_MODES:
         raise ValueError(f"dedup must be one of {DEDUP_MODES}")
@@ -91,7 +95,7 @@ def clean_entity(bronze: DataFrame, spec: EntitySpec, run_ts: RunTs = None,
     lineage = business + [spec.ingestion_column, "bronze_file_name"]
     df = df.withColumn(spec.ingestion_column, ingestion_time(run_ts)).select(*lineage)
     hashed = business if dedup == "content" else lineage
-    df = df.withColumn("row_hash", row_hash(hashed))
+    df = df.withColumn("row_hash", row_hash(hashed, hash_encoding))
     if dedup == "file":
         df = keep_once(df, [spec.key, "row_hash"])
     elif dedup == "content":

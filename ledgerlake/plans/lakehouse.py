@@ -54,6 +54,24 @@ def publish_loan_risk(df: DataFrame, root: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def silver_table_name(entity: str) -> str:
+    return f"{SILVER_DB}.{SPECS[entity].silver_table}"
+
+
+def customer_360_from_catalog(spark: SparkSession, txn_attribution: str = "id") -> DataFrame:
+    """Customer 360 over the registered silver tables (column pruning reaches their scans)."""
+    t = {e: spark.table(silver_table_name(e)) for e in SILVER_ORDER}
+    return gold.customer_360(t["customers"], t["loans"], t["loan_payments"], t["accounts"],
+                             t["transactions"], txn_attribution)
+
+
+def loan_risk_from_catalog(spark: SparkSession) -> DataFrame:
+    """Loan risk scoring over the registered silver tables."""
+    return gold.loan_risk_scoring(spark.table(silver_table_name("loans")),
+                                  spark.table(silver_table_name("loan_payments")),
+                                  spark.table(silver_table_name("accounts")))
+
+
 def _count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("table_name"), "row_count")
@@ -61,7 +79,12 @@ def _count(df: DataFrame, name: str) -> DataFrame:
 
 def lakehouse_refresh(spark: SparkSession, source_dir: str, root: str, run_ts: RunTs) -> DataFrame:
     """Refresh all five silver tables, then both gold tables from the written silver, with
-    one run time. Output: table_name and row_count of each written table."""
+    one run time. Output: table_name and row_count of each written table.
+
+    Every silver table is written and registered before gold starts; gold reads the folders
+    just written (by path, so a registration elsewhere that is kept unchanged cannot feed
+    it older files), with only the columns it needs reaching the scans.
+    """
     written = {}
     for entity in SILVER_ORDER:
         spec = SPECS[entity]

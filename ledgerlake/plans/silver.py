@@ -17,9 +17,9 @@ from ledgerlake.operators.cleaning import (
     with_pii_tags,
 )
 from ledgerlake.sources.catalog import register_table
-from ledgerlake.sources.feeds import read_feed
+from ledgerlake.sources.feeds import read_declared_csv, read_feed
 from ledgerlake.sources.storage import lakehouse_root, read_table, write_parquet, write_partitioned
-from ledgerlake.specs import SPECS, EntitySpec
+from ledgerlake.specs import SPECS, STANDALONE_ACCOUNTS_SCHEMA, EntitySpec
 
 SILVER_DB = "silver_db"
 
@@ -66,3 +66,12 @@ def accounts_standalone(spark: SparkSession, bronze: DataFrame, out_path: str |
         return df
     write_parquet(df, out_path)
     return spark.read.schema(df.schema).parquet(out_path)
+
+
+def accounts_standalone_from_csv(spark: SparkSession, csv_dir: str, out_path: str,
+                                 run_ts: RunTs = None) -> DataFrame:
+    """The catalog-free account job over a CSV landing folder: the files must carry the
+    declared six-column header in order (a header in another order fails the job), rows
+    are cleaned and one unpartitioned Parquet folder is replaced."""
+    bronze = read_declared_csv(spark, csv_dir, STANDALONE_ACCOUNTS_SCHEMA)
+    return accounts_standalone(spark, bronze, out_path, run_ts)

@@ -34,6 +34,11 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def scan_table(spark: SparkSession, name: str) -> DataFrame:
+    """A registered table by catalog name, e.g. ``silver_db.silver_loans``."""
+    return spark.table(name)
+
+
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    partitioned: bool = False) -> bool:
     """Register existing data at ``path`` as table ``name`` (``db.table``).

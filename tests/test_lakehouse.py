@@ -155,3 +155,21 @@ def test_schema_guard_reports_and_skips_disallowed_changes(spark):
         (r.table_name, r.column_name, r.change, r.allowed) for r in rows}
     assert all(r.table_name == "silver_customers" and not r.allowed for r in rows)
     assert "zip" not in spark.read.parquet(silver_path(root, CUSTOMERS)).columns
+
+
+def test_standalone_accounts_from_csv(spark):
+    from ledgerlake.plans.silver import accounts_standalone_from_csv
+
+    base = tempfile.mkdtemp(prefix="csvjob-")
+    land, out = os.path.join(base, "land"), os.path.join(base, "out")
+    os.makedirs(land)
+    with open(os.path.join(land, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("account_id,customer_id,account_type,balance,open_date,status\n"
+                 "ACC1,CUST1,Savings,10.5,2024-01-02,Active\n"
+                 "ACC1,CUST1,Savings,10.5,2024-01-02,Active\n"
+                 "ACC2,CUST2,,,N/A,\n,CUST3,Savings,1.0,2024-01-02,Active\n")
+    rows = accounts_standalone_from_csv(spark, land, out, DEFAULT_RUN_TS).collect()
+    assert sorted((r.account_id, r.account_type, r.balance, str(r.open_date), r.status)
+                  for r in rows) == [("ACC1", "Savings", 10.5, "2024-01-02", "Active"),
+                                     ("ACC2", "Unknown", 0.0, "None", "active")]
+    assert spark.read.parquet(out).count() == 2
