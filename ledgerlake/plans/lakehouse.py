@@ -17,7 +17,13 @@ from pyspark.sql import types as T
 from ledgerlake.functions.lineage import RunTs
 from ledgerlake.plans import gold
 from ledgerlake.plans.silver import SILVER_DB, publish_silver, silver, silver_path
-from ledgerlake.sources.catalog import discover_tables, refresh_schema, register_table
+from ledgerlake.sources.catalog import (
+    discover_tables,
+    qualified,
+    refresh_schema,
+    register_table,
+    table_location,
+)
 from ledgerlake.sources.feeds import feed_path
 from ledgerlake.sources.storage import (
     schema_differences,
@@ -106,6 +112,10 @@ def register_silver_accounts(spark: SparkSession, source_dir: str, root: str,
     registration is left as it is) and report the rows of each registered partition."""
     publish_silver(silver(spark, source_dir, "accounts", run_ts), ACCOUNTS, root)
     name = f"{SILVER_DB}.{ACCOUNTS.silver_table}"
+    where = table_location(spark, name)
+    if where != qualified(spark, silver_path(root, ACCOUNTS)):
+        raise ValueError(f"{name} is registered at {where}, not at the folder just written "
+                         f"under {root}; drop that registration to move the table")
     return (spark.table(name).groupBy("year", "month")
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.col("year").cast("int"), F.col("month").cast("int"), "row_count"))

@@ -57,6 +57,22 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     return True
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in the fully qualified form the catalog stores (scheme included)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString().rstrip("/")
+
+
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Storage location of a registered table, or None for a table without one."""
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_q(name)}").collect():
+        if row[0] == "Location":
+            return row[1].rstrip("/")
+    return None
+
+
 def table_columns(spark: SparkSession, name: str) -> list[tuple[str, str, str, str, bool]]:
     db, table = name.split(".") if "." in name else ("default", name)
     return [(db, table, c.name, c.dataType, bool(c.isPartition))

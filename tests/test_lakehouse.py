@@ -173,3 +173,15 @@ def test_standalone_accounts_from_csv(spark):
                   for r in rows) == [("ACC1", "Savings", 10.5, "2024-01-02", "Active"),
                                      ("ACC2", "Unknown", 0.0, "None", "active")]
     assert spark.read.parquet(out).count() == 2
+
+
+def test_register_silver_accounts_refuses_a_table_registered_elsewhere(spark):
+    first, second = tempfile.mkdtemp(prefix="lake-"), tempfile.mkdtemp(prefix="lake-")
+    spark.sql("DROP TABLE IF EXISTS silver_db.silver_accounts")
+    rows = lakehouse.register_silver_accounts(spark, SRC, first, DEFAULT_RUN_TS).collect()
+    assert sum(r.row_count for r in rows) == silver(spark, SRC, "accounts").count()
+    again = lakehouse.register_silver_accounts(spark, SRC, first, DEFAULT_RUN_TS).collect()
+    assert sorted(again) == sorted(rows)
+    with pytest.raises(ValueError):
+        lakehouse.register_silver_accounts(spark, SRC, second, DEFAULT_RUN_TS)
+    spark.sql("DROP TABLE IF EXISTS silver_db.silver_accounts")

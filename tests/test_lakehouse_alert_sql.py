@@ -46,6 +46,9 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_sql(spark, scratch, duck_small, duck_odd, name, job, sql, folder):
     duck = duck_small if folder == "sf0.01" else duck_odd
+    if name == "register_silver_accounts":
+        # Other tests register this table over their own folders; start from none.
+        spark.sql("DROP TABLE IF EXISTS silver_db.silver_accounts")
     # One root per job: catalog registrations made by one run must point at the folder
     # the next run overwrites.
     actual = job(spark, data_dir(folder), _root(scratch, name)).collect()
