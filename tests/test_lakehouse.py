@@ -108,6 +108,7 @@ def test_refresh_schema_reports_and_applies_changes(spark):
 
 
 def test_declared_csv_rejects_a_header_in_another_order(spark):
+    # The account rows below are made up for the test.
     base = tempfile.mkdtemp(prefix="csv-")
     good, bad = os.path.join(base, "good"), os.path.join(base, "bad")
     os.makedirs(good)
@@ -160,6 +161,7 @@ def test_schema_guard_reports_and_skips_disallowed_changes(spark):
 def test_standalone_accounts_from_csv(spark):
     from ledgerlake.plans.silver import accounts_standalone_from_csv
 
+    # The account rows below are made up for the test.
     base = tempfile.mkdtemp(prefix="csvjob-")
     land, out = os.path.join(base, "land"), os.path.join(base, "out")
     os.makedirs(land)
