@@ -15,6 +15,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from ledgerlake import jobs
+from ledgerlake.session import builder_with_defaults
 
 
 def _job_names() -> list[str]:
@@ -34,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
-    builder = SparkSession.builder.appName(f"ledgerlake-{args.job}")
+    builder = builder_with_defaults(SparkSession.builder.appName(f"ledgerlake-{args.job}"))
     if args.root:
         builder = builder.config("ledgerlake.root", args.root)
     spark = builder.getOrCreate()

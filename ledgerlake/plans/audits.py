@@ -93,7 +93,8 @@ def bronze_reject_report(spark: SparkSession, source_dir: str, run_ts: RunTs = N
 
 def orphan_payments(payments: DataFrame, loans: DataFrame) -> DataFrame:
     """Silver payments whose loan_id matches no silver loan (exact text)."""
-    return (payments.join(loans.select("loan_id"), "loan_id", "left_anti")
+    known = loans.select("loan_id").distinct()
+    return (payments.join(known, "loan_id", "left_anti")
             .select("payment_id", "loan_id", "payment_date", "amount", "status",
                     "bronze_file_name"))
 
