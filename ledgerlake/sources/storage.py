@@ -40,6 +40,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return lakehouse_root(spark) + "/_checkpoints"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The SparkContext checkpoint folder, set to ``checkpoint_root`` only when unset."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    sc.setCheckpointDir(checkpoint_root(spark))
+    return sc.getCheckpointDir()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
