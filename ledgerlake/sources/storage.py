@@ -101,7 +101,8 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     """Replace the whole table at ``path``, partitioned by ``partition_by``.
 
     Without ``allow_schema_change`` the stored schema is compared first and a difference
-    raises ``SchemaChangeError``, leaving the stored table untouched. Rows are rebalanced on
+    raises ``SchemaChangeError``, leaving the stored table untouched. Spark stores an
+    empty-string partition value as its default partition, which reads back as NULL. Rows are rebalanced on
     the partition columns before writing, so each task writes few partition folders and
     files come out evenly sized.
     """
