@@ -1,6 +1,7 @@
 """Run a named job from the command line.
 
-    python -m ledgerlake <job> <source_dir> [--run-ts TS] [--root DIR] [--out DIR] [--show N]
+    python -m ledgerlake <job> <source_dir> [--run-ts TS] [--root DIR] [--publish]
+                         [--out DIR] [--show N]
 
 The job's result is written as Parquet to ``--out`` (replacing it) or shown. ``--root``
 sets where writing jobs keep their tables (the ``ledgerlake.root`` session setting).
@@ -32,6 +33,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--run-ts")
     parser.add_argument("--root")
     parser.add_argument("--out")
+    parser.add_argument("--publish", action="store_true",
+                        help="silver and gold jobs: also replace and register their table")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
@@ -41,8 +44,11 @@ def main(argv: list[str] | None = None) -> int:
     spark = builder.getOrCreate()
     fn = getattr(jobs, args.job)
     kwargs = {}
-    if args.run_ts and "run_ts" in inspect.signature(fn).parameters:
+    params = inspect.signature(fn).parameters
+    if args.run_ts and "run_ts" in params:
         kwargs["run_ts"] = args.run_ts
+    if args.publish and "publish" in params:
+        kwargs["publish"] = True
     result = fn(spark, args.source_dir, **kwargs)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -18,7 +18,7 @@ from ledgerlake.functions.lineage import DEFAULT_RUN_TS, RunTs
 from ledgerlake.operators import ml, rollups
 from ledgerlake.plans import alerts, audits, gold, lakehouse, models, training
 from ledgerlake.plans import silver as silver_plan
-from ledgerlake.plans.silver import silver
+from ledgerlake.plans.silver import publish_silver, silver
 from ledgerlake.sources import schema_check
 from ledgerlake.sources.feeds import feed_path, read_feed, stream_feed
 from ledgerlake.sources.storage import lakehouse_root
@@ -31,69 +31,84 @@ from ledgerlake.streaming.batches import read_sink
 RUN_TS = DEFAULT_RUN_TS
 
 
+def _silver_job(spark: SparkSession, source_dir: str, entity: str, run_ts: RunTs, dedup: str,
+                publish: bool, root: str | None) -> DataFrame:
+    df = silver(spark, source_dir, entity, run_ts, dedup)
+    if not publish:
+        return df
+    return publish_silver(df, SPECS[entity], root or lakehouse_root(spark))
+
+
 # --- silver -------------------------------------------------------------------------------
+# With publish=True a silver job also replaces its partitioned table folder (customers and
+# accounts refuse a schema change), tags personal-data columns, registers the table in
+# silver_db and returns the table read back from storage.
 
-def silver_customers(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS) -> DataFrame:
+def silver_customers(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                     publish: bool = False, root: str | None = None) -> DataFrame:
     """Typed, filled, deduplicated customer records with lineage (partitioned by state)."""
-    return silver(spark, source_dir, "customers", run_ts)
+    return _silver_job(spark, source_dir, "customers", run_ts, "file", publish, root)
 
 
-def silver_accounts(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS) -> DataFrame:
+def silver_accounts(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                    publish: bool = False, root: str | None = None) -> DataFrame:
     """Typed, filled, deduplicated account records with lineage (by open year and month)."""
-    return silver(spark, source_dir, "accounts", run_ts)
+    return _silver_job(spark, source_dir, "accounts", run_ts, "file", publish, root)
 
 
-def silver_loans(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS) -> DataFrame:
+def silver_loans(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                 publish: bool = False, root: str | None = None) -> DataFrame:
     """Typed, filled, deduplicated loan records with lineage (by loan type and start year)."""
-    return silver(spark, source_dir, "loans", run_ts)
+    return _silver_job(spark, source_dir, "loans", run_ts, "file", publish, root)
 
 
-def silver_loan_payments(spark: SparkSession, source_dir: str,
-                         run_ts: RunTs = RUN_TS) -> DataFrame:
+def silver_loan_payments(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                         publish: bool = False, root: str | None = None) -> DataFrame:
     """Typed, filled, deduplicated payment records with lineage (by payment year, month)."""
-    return silver(spark, source_dir, "loan_payments", run_ts)
+    return _silver_job(spark, source_dir, "loan_payments", run_ts, "file", publish, root)
 
 
-def silver_transactions(spark: SparkSession, source_dir: str,
-                        run_ts: RunTs = RUN_TS) -> DataFrame:
+def silver_transactions(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                        publish: bool = False, root: str | None = None) -> DataFrame:
     """Typed, filled, deduplicated transactions with lineage (by transaction year, month)."""
-    return silver(spark, source_dir, "transactions", run_ts)
+    return _silver_job(spark, source_dir, "transactions", run_ts, "file", publish, root)
 
 
-def silver_loans_content_dedup(spark: SparkSession, source_dir: str,
-                               run_ts: RunTs = RUN_TS) -> DataFrame:
+def silver_loans_content_dedup(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                               publish: bool = False, root: str | None = None) -> DataFrame:
     """Silver loans with a run-independent content hash; a record landed in several files
     is kept once, from the greatest file name."""
-    return silver(spark, source_dir, "loans", run_ts, dedup="content")
+    return _silver_job(spark, source_dir, "loans", run_ts, "content", publish, root)
 
 
-def silver_transactions_content_dedup(spark: SparkSession, source_dir: str,
-                                      run_ts: RunTs = RUN_TS) -> DataFrame:
+def silver_transactions_content_dedup(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                                      publish: bool = False, root: str | None = None) -> DataFrame:
     """Silver transactions with a content hash, so replays in later files are kept once."""
-    return silver(spark, source_dir, "transactions", run_ts, dedup="content")
+    return _silver_job(spark, source_dir, "transactions", run_ts, "content", publish, root)
 
 
-def silver_loans_latest(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS) -> DataFrame:
+def silver_loans_latest(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                        publish: bool = False, root: str | None = None) -> DataFrame:
     """Current state of each loan: one row per loan_id from the latest landing file."""
-    return silver(spark, source_dir, "loans", run_ts, dedup="latest")
+    return _silver_job(spark, source_dir, "loans", run_ts, "latest", publish, root)
 
 
-def silver_payments_latest(spark: SparkSession, source_dir: str,
-                           run_ts: RunTs = RUN_TS) -> DataFrame:
+def silver_payments_latest(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                           publish: bool = False, root: str | None = None) -> DataFrame:
     """Current state of each payment: one row per payment_id from the latest landing file."""
-    return silver(spark, source_dir, "loan_payments", run_ts, dedup="latest")
+    return _silver_job(spark, source_dir, "loan_payments", run_ts, "latest", publish, root)
 
 
-def silver_accounts_latest(spark: SparkSession, source_dir: str,
-                           run_ts: RunTs = RUN_TS) -> DataFrame:
+def silver_accounts_latest(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                           publish: bool = False, root: str | None = None) -> DataFrame:
     """Current state of each account: one row per account_id from the latest landing file."""
-    return silver(spark, source_dir, "accounts", run_ts, dedup="latest")
+    return _silver_job(spark, source_dir, "accounts", run_ts, "latest", publish, root)
 
 
-def silver_customers_latest(spark: SparkSession, source_dir: str,
-                            run_ts: RunTs = RUN_TS) -> DataFrame:
+def silver_customers_latest(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                            publish: bool = False, root: str | None = None) -> DataFrame:
     """Current customer profile: one row per customer_id from the latest landing file."""
-    return silver(spark, source_dir, "customers", run_ts, dedup="latest")
+    return _silver_job(spark, source_dir, "customers", run_ts, "latest", publish, root)
 
 
 # --- gold ---------------------------------------------------------------------------------
@@ -103,12 +118,15 @@ def _silver_inputs(spark: SparkSession, source_dir: str, run_ts: RunTs):
             for e in ("customers", "loans", "loan_payments", "accounts", "transactions")}
 
 
-def customer_360(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS) -> DataFrame:
+def customer_360(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                 publish: bool = False, root: str | None = None) -> DataFrame:
     """Every silver customer row with loan, payment, account and transaction measures;
-    transactions attach where their account_id equals the customer_id."""
+    transactions attach where their account_id equals the customer_id. With ``publish``
+    the gold folder is replaced and registered as gold_db.customer_360."""
     s = _silver_inputs(spark, source_dir, run_ts)
-    return gold.customer_360(s["customers"], s["loans"], s["loan_payments"], s["accounts"],
-                             s["transactions"])
+    df = gold.customer_360(s["customers"], s["loans"], s["loan_payments"], s["accounts"],
+                           s["transactions"])
+    return lakehouse.publish_customer_360(df, root or lakehouse_root(spark)) if publish else df
 
 
 def customer_360_no_ingestion_time(spark: SparkSession, source_dir: str,
@@ -119,19 +137,25 @@ def customer_360_no_ingestion_time(spark: SparkSession, source_dir: str,
                              s["transactions"], keep_ingestion_time=False)
 
 
-def customer_360_via_accounts(spark: SparkSession, source_dir: str,
-                              run_ts: RunTs = RUN_TS) -> DataFrame:
-    """Customer 360 with transactions reaching customers through the accounts they own."""
+def customer_360_via_accounts(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                              publish: bool = False, root: str | None = None) -> DataFrame:
+    """Customer 360 with transactions reaching customers through the accounts they own.
+    With ``publish`` it replaces the gold_db.customer_360 folder and registration."""
     s = _silver_inputs(spark, source_dir, run_ts)
-    return gold.customer_360(s["customers"], s["loans"], s["loan_payments"], s["accounts"],
-                             s["transactions"], txn_attribution="accounts")
-
-
-def loan_risk_scoring(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS) -> DataFrame:
-    """Each silver loan row with duration, payment history, owner balances, default flag."""
-    return gold.loan_risk_scoring(silver(spark, source_dir, "loans", run_ts),
-                                  silver(spark, source_dir, "loan_payments", run_ts),
-                                  silver(spark, source_dir, "accounts", run_ts))
+    df = gold.customer_360(s["customers"], s["loans"], s["loan_payments"], s["accounts"],
+                           s["transactions"], txn_attribution="accounts")
+    return lakehouse.publish_customer_360(df, root or lakehouse_root(spark)) if publish else df
+
+
+def loan_risk_scoring(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                      publish: bool = False, root: str | None = None) -> DataFrame:
+    """Each silver loan row with duration, payment history, owner balances, default flag.
+    With ``publish`` an unpartitioned folder is replaced and registered as
+    gold_db.loan_risk_scoring."""
+    df = gold.loan_risk_scoring(silver(spark, source_dir, "loans", run_ts),
+                                silver(spark, source_dir, "loan_payments", run_ts),
+                                silver(spark, source_dir, "accounts", run_ts))
+    return lakehouse.publish_loan_risk(df, root or lakehouse_root(spark)) if publish else df
 
 
 # --- rollups ------------------------------------------------------------------------------

@@ -29,7 +29,6 @@ from ledgerlake.sources.storage import (
     schema_differences,
     stored_schema,
     storage_order,
-    write_parquet,
 )
 from ledgerlake.specs import ACCOUNTS, CUSTOMERS, SPECS
 
@@ -47,16 +46,18 @@ def publish_customer_360(df: DataFrame, root: str) -> DataFrame:
     spark = df.sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {GOLD_DB}")
     path = gold_path(root, "customer_360")
-    df.write.mode("overwrite").option("path", path).saveAsTable(f"{GOLD_DB}.customer_360")
+    (df.write.format("parquet").mode("overwrite").option("path", path)
+     .saveAsTable(f"{GOLD_DB}.customer_360"))
     return spark.read.schema(df.schema).parquet(path)
 
 
 def publish_loan_risk(df: DataFrame, root: str) -> DataFrame:
     """Replace the unpartitioned loan risk folder and register gold_db.loan_risk_scoring."""
     spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {GOLD_DB}")
     path = gold_path(root, "loan_risk_scoring")
-    write_parquet(df, path)
-    register_table(spark, f"{GOLD_DB}.loan_risk_scoring", path)
+    (df.write.format("parquet").mode("overwrite").option("path", path)
+     .saveAsTable(f"{GOLD_DB}.loan_risk_scoring"))
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -187,3 +187,17 @@ def test_register_silver_accounts_refuses_a_table_registered_elsewhere(spark):
     with pytest.raises(ValueError):
         lakehouse.register_silver_accounts(spark, SRC, second, DEFAULT_RUN_TS)
     spark.sql("DROP TABLE IF EXISTS silver_db.silver_accounts")
+
+
+def test_jobs_publish_their_tables_on_request(spark):
+    from ledgerlake import jobs
+
+    root = tempfile.mkdtemp(prefix="lake-")
+    spark.sql("DROP TABLE IF EXISTS silver_db.silver_loans")
+    pure = jobs.silver_loans(spark, SRC)
+    written = jobs.silver_loans(spark, SRC, publish=True, root=root)
+    assert_same_rows(written.collect(), pure.collect())
+    assert spark.table("silver_db.silver_loans").count() == pure.count()
+    risk = jobs.loan_risk_scoring(spark, SRC, publish=True, root=root)
+    assert spark.table("gold_db.loan_risk_scoring").count() == risk.count() == pure.count()
+    spark.sql("DROP TABLE IF EXISTS silver_db.silver_loans")
