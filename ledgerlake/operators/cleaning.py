@@ -11,6 +11,7 @@ reducers instead of landing on one.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,6 +68,30 @@ def keep_greatest(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str])
             .select(*[F.col("_kept")[c].alias(c) for c in cols]))
 
 
+def stamped_rows(bronze: DataFrame, spec: EntitySpec, run_ts: RunTs = None,
+                 content_hash: bool = False, source_col: str = "src_file",
+                 hash_encoding: str = "pipe") -> DataFrame:
+    """Every feed row parsed, filled, stamped with lineage and fingerprinted, before the
+    required-value filter and deduplication.
+
+    row_hash covers every column, lineage included, or with ``content_hash`` only the
+    business columns (the same in every run).
+    """
+    business = list(spec.business_columns)
+    df = bronze.select(*business, F.col(source_col).alias("bronze_file_name"))
+    df = fill_defaults(parse_columns(df, spec), spec.fills)
+    lineage = business + [spec.ingestion_column, "bronze_file_name"]
+    df = df.withColumn(spec.ingestion_column, ingestion_time(run_ts)).select(*lineage)
+    hashed = business if content_hash else lineage
+    return df.withColumn("row_hash", row_hash(hashed, hash_encoding))
+
+
+def missing_required(spec: EntitySpec) -> Column:
+    """True where a required column is NULL after parsing (required columns are text or
+    dates, so this matches the rows ``require_values`` drops)."""
+    return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.required])
+
+
 def clean_entity(bronze: DataFrame, spec: EntitySpec, run_ts: RunTs = None,
                  dedup: str = "file", source_col: str = "src_file",
                  hash_encoding: str = "pipe") -> DataFrame:
@@ -87,15 +112,8 @@ def clean_entity(bronze: DataFrame, spec: EntitySpec, run_ts: RunTs = None,
     """
     if dedup not in DEDUP_MODES:
         raise ValueError(f"dedup must be one of {DEDUP_MODES}")
-    business = list(spec.business_columns)
-    df = bronze.select(*business, F.col(source_col).alias("bronze_file_name"))
-    df = parse_columns(df, spec)
-    df = fill_defaults(df, spec.fills)
+    df = stamped_rows(bronze, spec, run_ts, dedup == "content", source_col, hash_encoding)
     df = require_values(df, spec.required)
-    lineage = business + [spec.ingestion_column, "bronze_file_name"]
-    df = df.withColumn(spec.ingestion_column, ingestion_time(run_ts)).select(*lineage)
-    hashed = business if dedup == "content" else lineage
-    df = df.withColumn("row_hash", row_hash(hashed, hash_encoding))
     if dedup == "file":
         df = keep_once(df, [spec.key, "row_hash"])
     elif dedup == "content":

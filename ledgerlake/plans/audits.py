@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.lineage import RunTs, row_hash
 from ledgerlake.functions.parsing import parse_date, parse_percent
-from ledgerlake.operators.cleaning import clean_entity, fill_defaults, parse_columns
+from ledgerlake.operators.cleaning import missing_required, stamped_rows
 from ledgerlake.sources.feeds import read_feed
 from ledgerlake.specs import SPECS
 
@@ -64,31 +64,29 @@ def bronze_reject_report(spark: SparkSession, source_dir: str, run_ts: RunTs = N
     """Per entity: rows read, rejected for a missing required value, collapsed as repeats,
     and written by the silver job. rows_read = missing + duplicate + written.
 
-    Each count is a global aggregate of its own (partial counts per partition, one tiny
-    merge); the single-row results are stacked and summed per entity, so no join is needed.
+    One scan per feed: every row is fingerprinted as the silver job does, rows are counted
+    per (key, row_hash, rejected) with map-side partial aggregation, and one small global
+    aggregate turns those groups into the four counts (each kept group is one silver row).
     """
-    zero = F.lit(0).cast("bigint")
     parts = []
     for entity, spec in SPECS.items():
-        bronze = read_feed(spark, source_dir, spec.feed)
-        parsed = fill_defaults(parse_columns(bronze, spec), spec.fills)
-        missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.required])
-        parts.append(parsed.agg(F.count(F.lit(1)).alias("rows_read"),
-                                F.count_if(missing).alias("rows_missing_required"))
-                     .select(F.lit(entity).alias("entity"), "rows_read",
-                             "rows_missing_required", zero.alias("rows_written")))
-        parts.append(clean_entity(bronze, spec, run_ts)
-                     .agg(F.count(F.lit(1)).alias("rows_written"))
-                     .select(F.lit(entity).alias("entity"), zero.alias("rows_read"),
-                             zero.alias("rows_missing_required"), "rows_written"))
-    out = (reduce(DataFrame.unionByName, parts).groupBy("entity")
-           .agg(*[F.sum(c).alias(c) for c in ("rows_read", "rows_missing_required",
-                                               "rows_written")]))
+        rows = stamped_rows(read_feed(spark, source_dir, spec.feed), spec, run_ts)
+        groups = (rows.withColumn("_rejected", missing_required(spec))
+                  .groupBy(spec.key, "row_hash", "_rejected")
+                  .agg(F.count(F.lit(1)).alias("_n")))
+        parts.append(groups.agg(
+            F.sum("_n").alias("rows_read"),
+            F.coalesce(F.sum(F.when(F.col("_rejected"), F.col("_n"))), F.lit(0))
+            .alias("rows_missing_required"),
+            F.count_if(~F.col("_rejected")).alias("rows_written"),
+        ).select(F.lit(entity).alias("entity"), "*"))
+    out = reduce(DataFrame.unionByName, parts)
     return out.select(
-        "entity", "rows_read", "rows_missing_required",
+        "entity", F.col("rows_read").cast("bigint"),
+        F.col("rows_missing_required").cast("bigint"),
         (F.col("rows_read") - F.col("rows_missing_required") - F.col("rows_written"))
-        .alias("rows_duplicate"),
-        "rows_written")
+        .cast("bigint").alias("rows_duplicate"),
+        F.col("rows_written").cast("bigint"))
 
 
 def orphan_payments(payments: DataFrame, loans: DataFrame) -> DataFrame:
