@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
+    existing = SparkSession.getActiveSession()
     builder = builder_with_defaults(SparkSession.builder.appName(f"ledgerlake-{args.job}"))
     if args.root:
         builder = builder.config("ledgerlake.root", args.root)
@@ -54,7 +55,8 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
