@@ -57,3 +57,35 @@ BRONZE_SCHEMA_CHECK_SQL = (
     "FROM d JOIN a USING (table_name, column_name) WHERE d.typ <> a.typ "
     "UNION ALL SELECT a.table_name, a.column_name, 'unexpected', NULL, a.typ "
     "FROM a LEFT JOIN d USING (table_name, column_name) WHERE d.pos IS NULL")
+
+
+def _silver_columns() -> str:
+    from ledgerlake.specs import SPECS as _SPECS
+
+    rows = []
+    for spec in _SPECS.values():
+        types = {c: "string" for c in spec.business_columns}
+        types.update({c: "date" for c in spec.dates})
+        types.update({c: "double" for c in spec.percents})
+        for f in FEED_SCHEMAS[spec.feed].fields:
+            if f.name in types and f.dataType.simpleString() == "double":
+                types[f.name] = "double"
+        types[spec.ingestion_column] = "timestamp"
+        types["bronze_file_name"] = "string"
+        types["row_hash"] = "string"
+        types.update({name: "int" for name, _, _ in spec.partitions})
+        for c, t in types.items():
+            part = "true" if c in spec.partition_by else "false"
+            rows.append(f"('silver_db', '{spec.silver_table}', '{c}', '{t}', {part})")
+    return ", ".join(rows)
+
+
+_BRONZE_NAMES = ", ".join(f"('{spec.feed}', 'bronze_{spec.entity}')" for spec in SPECS.values())
+
+CATALOG_DISCOVERY_SQL = (
+    "SELECT 'bronze_db' AS database, n.table_name, c.column_name, "
+    f"{_DUCK_TYPES} AS data_type, false AS is_partition "
+    f"FROM information_schema.columns c JOIN (VALUES {_BRONZE_NAMES}) n(feed, table_name) "
+    "ON c.table_name = n.feed "
+    "UNION ALL SELECT * FROM (VALUES " + _silver_columns()
+    + ") s(database, table_name, column_name, data_type, is_partition)")

@@ -26,6 +26,8 @@ CASES = [
     ("lakehouse_refresh", lambda s, d, r: jobs.lakehouse_refresh(s, d, root=r),
      lakehouse_sql.LAKEHOUSE_REFRESH_SQL),
     ("tag_pii", lambda s, d, r: jobs.tag_pii(s, d, root=r), lakehouse_sql.TAG_PII_SQL),
+    ("catalog_discovery", lambda s, d, r: jobs.catalog_discovery(s, d, root=r),
+     lakehouse_sql.CATALOG_DISCOVERY_SQL),
     ("bronze_schema_check", lambda s, d, r: jobs.bronze_schema_check(s, d),
      lakehouse_sql.BRONZE_SCHEMA_CHECK_SQL),
     ("failed_payment_alerts", lambda s, d, r: jobs.failed_payment_alerts(s, d),
@@ -46,9 +48,11 @@ CASES = [
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_sql(spark, scratch, duck_small, duck_odd, name, job, sql, folder):
     duck = duck_small if folder == "sf0.01" else duck_odd
-    if name == "register_silver_accounts":
-        # Other tests register this table over their own folders; start from none.
-        spark.sql("DROP TABLE IF EXISTS silver_db.silver_accounts")
+    if name in ("register_silver_accounts", "catalog_discovery"):
+        # Other tests register these tables over their own folders; start from none.
+        for db in ("silver_db", "bronze_db"):
+            for t in spark.catalog.listTables(db) if spark.catalog.databaseExists(db) else []:
+                spark.sql(f"DROP TABLE IF EXISTS {db}.{t.name}")
     # One root per job: catalog registrations made by one run must point at the folder
     # the next run overwrites.
     actual = job(spark, data_dir(folder), _root(scratch, name)).collect()
