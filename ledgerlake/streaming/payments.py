@@ -3,47 +3,23 @@
 Payments are cleaned and deduplicated over the whole stream exactly as the silver payment
 job does (a streaming ``dropDuplicates`` on loan id and row hash, whose state lives in the
 checkpoint) and joined to the loan owners (a static table, so a loan on k rows counts k
-times and orphans drop out). Only failed payments go on to a keyed stateful step that
-keeps, per customer, the running count and whether the customer was already flagged: a
-customer is flagged in the micro-batch where the count first passes the threshold, and
-never again. Each micro-batch writes the customers whose counts changed and the customers
-flagged in it; nothing written earlier is read back.
+times and orphans drop out). Failed payments are counted per customer in a streaming
+aggregation whose running counts live in the state store. Each micro-batch writes the
+customers whose counts changed, and flags the customers now over the threshold that no
+earlier batch flagged (an anti join against the flagged set, which holds at most one row
+per customer however long the stream runs).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerlake.functions.lineage import RunTs
 from ledgerlake.operators.cleaning import clean_entity
 from ledgerlake.specs import LOAN_PAYMENTS
-from ledgerlake.streaming.batches import write_batch
-
-COUNT_SCHEMA = "customer_id string, failed_payments long, crossed boolean"
-STATE_SCHEMA = "failed_payments long, flagged boolean"
-
-
-def count_updater(threshold: int):
-    """The per-customer state update: add this batch's failed payments to the count and
-    flag the customer once, when the count first exceeds ``threshold``."""
-
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-               ) -> Iterator[pd.DataFrame]:
-        count, flagged = state.get if state.exists else (0, False)
-        for chunk in chunks:
-            count += len(chunk)
-        crossed = (not flagged) and count > threshold
-        state.update((count, flagged or crossed))
-        yield pd.DataFrame({"customer_id": [key[0]], "failed_payments": [count],
-                            "crossed": [crossed]})
-
-    return update
+from ledgerlake.streaming.batches import without_seen, write_batch
 
 
 def start_failed_payment_counts(payments: DataFrame, owners: DataFrame, threshold: int,
@@ -53,18 +29,17 @@ def start_failed_payment_counts(payments: DataFrame, owners: DataFrame, threshol
     if threshold is None:
         raise ValueError("threshold is required")
     cleaned = clean_entity(payments, LOAN_PAYMENTS, run_ts)
-    failed = (cleaned.join(owners.select("loan_id", "customer_id"), "loan_id", "inner")
+    counts = (cleaned.join(owners.select("loan_id", "customer_id"), "loan_id", "inner")
               .where(F.col("status") == F.lit("Failed"))
-              .select("customer_id"))
-    counts = failed.groupBy("customer_id").applyInPandasWithState(
-        count_updater(int(threshold)), COUNT_SCHEMA, STATE_SCHEMA, "update",
-        GroupStateTimeout.NoTimeout)
+              .groupBy("customer_id")
+              .agg(F.count(F.lit(1)).alias("failed_payments")))
 
     def process(updated: DataFrame, batch_id: int) -> None:
         updated = updated.persist()
         try:
-            write_batch(updated.select("customer_id", "failed_payments"), counts_sink, batch_id)
-            write_batch(updated.where("crossed").select("customer_id", "failed_payments"),
+            write_batch(updated, counts_sink, batch_id)
+            over = updated.where(F.col("failed_payments") > F.lit(int(threshold)))
+            write_batch(without_seen(over, alerts_sink, batch_id, ["customer_id"]),
                         alerts_sink, batch_id)
         finally:
             updated.unpersist()
