@@ -34,7 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--root")
     parser.add_argument("--out")
     parser.add_argument("--publish", action="store_true",
-                        help="silver and gold jobs: also replace and register their table")
+                        help="silver and gold jobs: also replace and register their table; "
+                             "alert job: also write the alert file")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
@@ -50,6 +51,8 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["run_ts"] = args.run_ts
     if args.publish and "publish" in params:
         kwargs["publish"] = True
+    if args.publish and "export" in params:
+        kwargs["export"] = True
     result = fn(spark, args.source_dir, **kwargs)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -402,16 +402,26 @@ ALERT_THRESHOLD = 3
 
 
 def failed_payment_alerts(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
-                          threshold: int = ALERT_THRESHOLD) -> DataFrame:
-    """Customer 360 rows with more failed loan payments than the threshold."""
-    return alerts.failed_payment_alerts(customer_360(spark, source_dir, run_ts), threshold)
+                          threshold: int = ALERT_THRESHOLD, export: bool = False,
+                          root: str | None = None) -> DataFrame:
+    """Customer 360 rows with more failed loan payments than the threshold. With
+    ``export`` the rows are also written as the one-file alert CSV (with a header) into the
+    alert landing folder, which is what triggers notification."""
+    rows = alerts.failed_payment_alerts(customer_360(spark, source_dir, run_ts), threshold)
+    if export:
+        alerts.export_alert_file(rows, _landing_dir(spark, source_dir, root))
+    return rows
+
+
+def _landing_dir(spark: SparkSession, source_dir: str, root: str | None) -> str:
+    return f"{root or lakehouse_root(spark)}/landing/alerts/{_digest(source_dir)}"
 
 
 def export_failed_payment_alerts(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
                                  threshold: int = ALERT_THRESHOLD,
                                  root: str | None = None) -> str:
     """Write the alert rows as the CSV file that triggers notification; returns its folder."""
-    landing = f"{root or lakehouse_root(spark)}/landing/alerts/{_digest(source_dir)}"
+    landing = _landing_dir(spark, source_dir, root)
     alerts.export_alert_file(failed_payment_alerts(spark, source_dir, run_ts, threshold), landing)
     return landing
 
@@ -420,11 +430,10 @@ def alert_export_to_digest(spark: SparkSession, source_dir: str, run_ts: RunTs =
                            threshold: int = ALERT_THRESHOLD,
                            root: str | None = None) -> DataFrame:
     """Export the alert file, digest it into the notification and publish it to the outbox."""
-    base = f"{root or lakehouse_root(spark)}"
-    key = _digest(source_dir)
+    outbox = f"{root or lakehouse_root(spark)}/outbox/export/{_digest(source_dir)}"
     return alerts.export_to_digest(
         spark, failed_payment_alerts(spark, source_dir, run_ts, threshold),
-        f"{base}/landing/alerts/{key}", f"{base}/outbox/export/{key}")
+        _landing_dir(spark, source_dir, root), outbox)
 
 
 # --- streams ------------------------------------------------------------------------------

@@ -201,3 +201,17 @@ def test_jobs_publish_their_tables_on_request(spark):
     risk = jobs.loan_risk_scoring(spark, SRC, publish=True, root=root)
     assert spark.table("gold_db.loan_risk_scoring").count() == risk.count() == pure.count()
     spark.sql("DROP TABLE IF EXISTS silver_db.silver_loans")
+
+
+def test_alert_export_writes_one_csv_with_header(spark):
+    from ledgerlake import jobs
+
+    root = tempfile.mkdtemp(prefix="lake-")
+    rows = jobs.failed_payment_alerts(spark, SRC, threshold=1, export=True, root=root)
+    landing = jobs._landing_dir(spark, SRC, root)
+    files = [f for f in os.listdir(landing) if f.endswith(".csv")]
+    assert len(files) == 1
+    with open(os.path.join(landing, files[0]), encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert lines[0] == "customer_id,first_name,last_name,failed_payments"
+    assert len(lines) - 1 == rows.count() > 0
