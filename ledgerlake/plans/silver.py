@@ -9,6 +9,8 @@ the lineage for the jobs downstream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.functions.lineage import RunTs
 from ledgerlake.operators.cleaning import (
@@ -19,7 +21,7 @@ from ledgerlake.operators.cleaning import (
 from ledgerlake.sources.catalog import register_table
 from ledgerlake.sources.feeds import read_declared_csv, read_feed
 from ledgerlake.sources.storage import lakehouse_root, read_table, write_parquet, write_partitioned
-from ledgerlake.specs import SPECS, STANDALONE_ACCOUNTS_SCHEMA, EntitySpec
+from ledgerlake.specs import FEED_SCHEMAS, SPECS, STANDALONE_ACCOUNTS_SCHEMA, EntitySpec
 
 SILVER_DB = "silver_db"
 
@@ -31,6 +33,33 @@ def silver(spark: SparkSession, source_dir: str, entity: str, run_ts: RunTs = No
     return clean_entity(read_feed(spark, source_dir, spec.feed), spec, run_ts, dedup)
 
 
+def _with_source(df: DataFrame) -> DataFrame:
+    if "src_file" in df.columns:
+        return df
+    return df.withColumn("src_file", F.col("_metadata.file_path"))
+
+
+def silver_from_table(spark: SparkSession, entity: str, bronze_table: str | None = None,
+                      run_ts: RunTs = None, dedup: str = "file") -> DataFrame:
+    """Silver rows from a registered bronze table (default ``bronze_db.bronze_<entity>``).
+
+    A table over landed files without a ``src_file`` column takes each row's file path.
+    """
+    spec = SPECS[entity]
+    df = _with_source(spark.table(bronze_table or f"bronze_db.bronze_{entity}"))
+    return clean_entity(df, spec, run_ts, dedup)
+
+
+def silver_from_csv(spark: SparkSession, entity: str, csv_dir: str, run_ts: RunTs = None,
+                    dedup: str = "file") -> DataFrame:
+    """Silver rows from a CSV landing folder whose files carry the feed's declared header
+    (without src_file); each row records the file it came from."""
+    spec = SPECS[entity]
+    declared = FEED_SCHEMAS[spec.feed]
+    schema = T.StructType([f for f in declared.fields if f.name != "src_file"])
+    return clean_entity(read_declared_csv(spark, csv_dir, schema), spec, run_ts, dedup)
+
+
 def silver_path(root: str, spec: EntitySpec) -> str:
     return f"{root}/silver/{spec.entity}"
 

@@ -215,3 +215,22 @@ def test_alert_export_writes_one_csv_with_header(spark):
         lines = fh.read().splitlines()
     assert lines[0] == "customer_id,first_name,last_name,failed_payments"
     assert len(lines) - 1 == rows.count() > 0
+
+
+def test_silver_from_csv_landing_and_catalog_table(spark):
+    from ledgerlake.plans.silver import silver_from_csv, silver_from_table
+
+    # CSV landing files written here from the smallest loans feed.
+    land = os.path.join(tempfile.mkdtemp(prefix="csvland-"), "loans")
+    raw = spark.read.parquet(f"{SRC}/loans.parquet").drop("src_file")
+    raw.coalesce(2).write.option("header", True).csv(land)
+    keep = ["loan_id", "customer_id", "loan_type", "start_date", "end_date", "principal",
+            "interest_rate", "status"]
+    from_csv = silver_from_csv(spark, "loans", land, DEFAULT_RUN_TS)
+    assert all(r.bronze_file_name.endswith(".csv") for r in from_csv.collect())
+    from_parquet = silver(spark, SRC, "loans", DEFAULT_RUN_TS)
+    assert_same_rows(from_csv.select(*keep).distinct().collect(),
+                     from_parquet.select(*keep).distinct().collect())
+    register_table(spark, "csvland_db.bronze_loans", f"{SRC}/loans.parquet")
+    from_table = silver_from_table(spark, "loans", "csvland_db.bronze_loans", DEFAULT_RUN_TS)
+    assert_same_rows(from_table.collect(), from_parquet.collect())
