@@ -442,13 +442,20 @@ def _digest(source_dir: str) -> str:
     return hashlib.md5(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+# Version of the streams' stateful plans. A checkpoint only restores into the plan that
+# wrote it, so a change to a stream's deduplication or aggregation state moves to a new
+# version folder (fresh state and output) instead of failing on the old checkpoint.
+STREAM_LAYOUT = "v1"
+
+
 def _stream_paths(spark: SparkSession, name: str, source_dir: str, root: str | None):
     """Output folder and checkpoint of a stream over ``source_dir``.
 
     The checkpoint sits inside the stream's own folder, so output and progress always
     travel together: a restart resumes exactly where the written output ends.
     """
-    base = f"{root or lakehouse_root(spark)}/streams/{name}/{_digest(source_dir)}"
+    base = (f"{root or lakehouse_root(spark)}/streams/{name}/{STREAM_LAYOUT}/"
+            f"{_digest(source_dir)}")
     return f"{base}/output", f"{base}/_checkpoint"
 
 
