@@ -9,16 +9,15 @@ the lineage for the jobs downstream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.functions.lineage import RunTs
+from ledgerlake.functions.lineage import RunTs, source_file
 from ledgerlake.operators.cleaning import (
     clean_accounts_standalone,
     clean_entity,
     with_pii_tags,
 )
-from ledgerlake.sources.catalog import register_table
+from ledgerlake.sources.catalog import register_table, scan_table
 from ledgerlake.sources.feeds import read_declared_csv, read_feed
 from ledgerlake.sources.storage import lakehouse_root, read_table, write_parquet, write_partitioned
 from ledgerlake.specs import FEED_SCHEMAS, SPECS, STANDALONE_ACCOUNTS_SCHEMA, EntitySpec
@@ -36,7 +35,7 @@ def silver(spark: SparkSession, source_dir: str, entity: str, run_ts: RunTs = No
 def _with_source(df: DataFrame) -> DataFrame:
     if "src_file" in df.columns:
         return df
-    return df.withColumn("src_file", F.col("_metadata.file_path"))
+    return df.withColumn("src_file", source_file())
 
 
 def silver_from_table(spark: SparkSession, entity: str, bronze_table: str | None = None,
@@ -46,7 +45,7 @@ def silver_from_table(spark: SparkSession, entity: str, bronze_table: str | None
     A table over landed files without a ``src_file`` column takes each row's file path.
     """
     spec = SPECS[entity]
-    df = _with_source(spark.table(bronze_table or f"bronze_db.bronze_{entity}"))
+    df = _with_source(scan_table(spark, bronze_table or f"bronze_db.bronze_{entity}"))
     return clean_entity(df, spec, run_ts, dedup)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions.lineage import source_file
 from ledgerlake.specs import FEED_SCHEMAS
 
 
@@ -79,7 +80,7 @@ def read_declared_csv(spark: SparkSession, path: str, schema: T.StructType) -> D
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .csv(path)
-        .withColumn("src_file", F.col("_metadata.file_path"))
+        .withColumn("src_file", source_file())
     )
 
 

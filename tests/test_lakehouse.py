@@ -12,7 +12,12 @@ from ledgerlake.functions.lineage import DEFAULT_RUN_TS
 from ledgerlake.plans import lakehouse
 from ledgerlake.plans.silver import publish_silver, silver, silver_path
 from ledgerlake.sources.catalog import discover_tables, refresh_schema, register_table
-from ledgerlake.sources.feeds import FeedSchemaError, read_declared_csv, read_feed
+from ledgerlake.sources.feeds import (
+    FeedSchemaError,
+    read_declared_csv,
+    read_feed,
+    read_inferred_csv,
+)
 from ledgerlake.sources.storage import SchemaChangeError
 from ledgerlake.specs import ACCOUNTS, CUSTOMERS, LOANS, STANDALONE_ACCOUNTS_SCHEMA
 from tests.compare import assert_same_rows
@@ -119,6 +124,8 @@ def test_declared_csv_rejects_a_header_in_another_order(spark):
     with open(os.path.join(bad, "a.csv"), "w", encoding="utf-8") as fh:
         fh.write("account_id,customer_id,account_type,open_date,status,balance\n"
                  "ACC1,CUST1,Savings,2024-01-02,Active,10.5\n")
+    inferred = dict(read_inferred_csv(spark, good).dtypes)
+    assert inferred["balance"] == "double" and inferred["account_id"] == "string"
     rows = read_declared_csv(spark, good, STANDALONE_ACCOUNTS_SCHEMA).collect()
     assert rows[1].account_type is None and rows[1].balance is None
     assert rows[0].src_file.endswith("a.csv")
