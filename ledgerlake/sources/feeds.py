@@ -8,7 +8,6 @@ match, so columns are never shifted silently.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.lineage import source_file
