@@ -76,12 +76,14 @@ def publish_silver(df: DataFrame, spec: EntitySpec, root: str | None = None,
     out = with_pii_tags(df, spec.pii) if spec.pii else df
     write_partitioned(out, path, spec.partition_by,
                       allow_schema_change=spec.schema_change_allowed)
-    if register:
-        name = f"{SILVER_DB}.{spec.silver_table}"
-        if not register_table(spark, name, path, "parquet", partitioned=bool(spec.partition_by)):
-            if spec.partition_by:
-                spark.catalog.recoverPartitions(name)
-            spark.catalog.refreshTable(name)
+    name = f"{SILVER_DB}.{spec.silver_table}"
+    created = register and register_table(spark, name, path, "parquet",
+                                           partitioned=bool(spec.partition_by))
+    if not created and spark.catalog.tableExists(name):
+        # The files under a registered table changed: make the catalog see the new ones.
+        if spec.partition_by:
+            spark.catalog.recoverPartitions(name)
+        spark.catalog.refreshTable(name)
     return read_table(spark, path, out.schema, spec.partition_by)
 
 
