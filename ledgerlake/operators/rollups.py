@@ -13,9 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.specs import STATUS_FAILED, STATUS_SUSPENDED
+
 
 def _failed(status: str = "status") -> F.Column:
-    return F.count_if(F.col(status) == F.lit("Failed"))
+    return F.count_if(F.col(status) == F.lit(STATUS_FAILED))
 
 
 def loans_by_customer(loans: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def accounts_by_customer(accounts: DataFrame) -> DataFrame:
         F.count("account_id").alias("num_accounts"),
         F.sum("balance").alias("total_balance"),
         F.avg("balance").alias("avg_balance"),
-        F.count_if(F.col("status") == F.lit("Suspended")).alias("suspended_accounts"),
+        F.count_if(F.col("status") == F.lit(STATUS_SUSPENDED)).alias("suspended_accounts"),
     )
 
 

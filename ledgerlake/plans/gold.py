@@ -22,6 +22,7 @@ from ledgerlake.operators.rollups import (
     transactions_by_account,
     transactions_by_customer,
 )
+from ledgerlake.specs import STATUS_DEFAULTED
 
 CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "dob", "email", "phone",
                     "address", "city", "state", "zip"]
@@ -64,7 +65,7 @@ def loan_risk_scoring(loans: DataFrame, payments: DataFrame, accounts: DataFrame
     base = loans.select(
         "loan_id", "customer_id", "loan_type", "principal", "interest_rate",
         duration_years("start_date", "end_date").alias("duration_years"),
-        status_flag("status", "Defaulted").alias("is_defaulted"))
+        status_flag("status", STATUS_DEFAULTED).alias("is_defaulted"))
     return (base.join(payments_by_loan(payments, loans), "loan_id", "left")
             .join(balance_by_customer(accounts), "customer_id", "left")
             .select("loan_id", "customer_id", "loan_type", "principal", "interest_rate",

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import null_sentinel, parse_date, parse_percent
 from ledgerlake.operators.cleaning import complete_rows, fill_defaults, require_values
+from ledgerlake.specs import END_DATE_SENTINEL, PAYMENT_DATE_SENTINEL, STATUS_FAILED
 
+# Payment statuses counted as model features, by feature name (exact text).
 PAYMENT_STATUSES = {"num_successful": "Successful", "num_pending": "Pending",
-                    "num_failed": "Failed", "num_unknown": "Unknown"}
+                    "num_failed": STATUS_FAILED, "num_unknown": "Unknown"}
 
 # Features of the default classifier, in vector order. The four status counts reveal the
 # label (default_label is num_failed > 0), so accuracy with them says nothing about
@@ -33,7 +35,7 @@ def ml_clean_loans(raw: DataFrame) -> DataFrame:
     df = raw.select(
         "loan_id", "customer_id", "loan_type",
         parse_date("start_date").alias("start_date"),
-        parse_date(null_sentinel("end_date", "9999-99-99")).alias("end_date"),
+        parse_date(null_sentinel("end_date", END_DATE_SENTINEL)).alias("end_date"),
         "principal",
         parse_percent("interest_rate").alias("interest_rate"),
         "status")
@@ -45,7 +47,7 @@ def ml_clean_payments(raw: DataFrame) -> DataFrame:
     loan_id. Repeats and orphans stay."""
     df = raw.select(
         "payment_id", "loan_id",
-        parse_date(null_sentinel("payment_date", "N/A")).alias("payment_date"),
+        parse_date(null_sentinel("payment_date", PAYMENT_DATE_SENTINEL)).alias("payment_date"),
         "amount", "method", "status")
     df = fill_defaults(df, {"method": "Unknown", "status": "Unknown", "amount": 0.0})
     return require_values(df, ["loan_id"])

@@ -38,6 +38,17 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
         ("merchant", S), ("location", S), ("src_file", S)),
 }
 
+# Status values the gold tables, the alerts and the models count. They are compared exactly,
+# case included: 'failed' or 'suspended' in a feed do not count.
+STATUS_FAILED = "Failed"
+STATUS_SUSPENDED = "Suspended"
+STATUS_DEFAULTED = "Defaulted"
+
+# Texts that the model cleaning reads as "no value": the open-ended loan end date and the
+# missing payment date.
+END_DATE_SENTINEL = "9999-99-99"
+PAYMENT_DATE_SENTINEL = "N/A"
+
 ALERT_FILES_SCHEMA = _schema(
     ("event_time", T.TimestampType()), ("event_name", S), ("bucket", S), ("object_key", S),
     ("body", S))

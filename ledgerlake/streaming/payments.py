@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.lineage import RunTs
 from ledgerlake.operators.cleaning import clean_entity
-from ledgerlake.specs import LOAN_PAYMENTS
+from ledgerlake.specs import LOAN_PAYMENTS, STATUS_FAILED
 from ledgerlake.streaming.batches import without_seen, write_batch
 
 
@@ -30,7 +30,7 @@ def start_failed_payment_counts(payments: DataFrame, owners: DataFrame, threshol
         raise ValueError("threshold is required")
     cleaned = clean_entity(payments, LOAN_PAYMENTS, run_ts)
     counts = (cleaned.join(owners.select("loan_id", "customer_id"), "loan_id", "inner")
-              .where(F.col("status") == F.lit("Failed"))
+              .where(F.col("status") == F.lit(STATUS_FAILED))
               .groupBy("customer_id")
               .agg(F.count(F.lit(1)).alias("failed_payments")))
 
