@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.text import split_lines
 from ledgerlake.sources.storage import write_single_csv
 
+# Subject and first line of every alert notification, and the columns of the alert file.
 ALERT_SUBJECT = "High Failed Payments Alert"
 ALERT_HEADING = "⚠️ High Failed Payments Detected"
 ALERT_COLUMNS = ["customer_id", "first_name", "last_name", "failed_payments"]

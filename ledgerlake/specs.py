@@ -90,6 +90,9 @@ class EntitySpec:
         return self.table_name or f"silver_{self.entity}"
 
 
+# The five silver jobs. For each: the columns parsed as dates or percentages, the value that
+# replaces a NULL in each filled column, the columns a row must have, the business key that
+# deduplication pairs with row_hash, the ingestion column name and the partition layout.
 CUSTOMERS = EntitySpec(
     entity="customers",
     feed="bank_customers",
