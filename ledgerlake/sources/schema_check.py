@@ -71,7 +71,7 @@ def _fits(col: F.Column, typ: str) -> F.Column:
     values that could fit."""
     first = F.substring(col, 1, 1)
     if typ == "boolean":
-        return F.lower(col).isin("true", "false")
+        return F.length(col).isin(4, 5) & F.lower(col).isin("true", "false")
     if typ == "bigint":
         return (first.isin(*_DIGITS, "+", "-") & col.rlike(_INTEGER_PATTERN)
                 & col.try_cast("bigint").isNotNull())
@@ -87,35 +87,39 @@ def _fits(col: F.Column, typ: str) -> F.Column:
 def infer_types(df: DataFrame, table: str) -> DataFrame:
     """Infer a type for every column of a feed from its values, in one distributed pass.
 
-    Each text value becomes a bitmask of the candidate types it fits; one ``bit_and`` per
-    column (a fixed-width buffer, aggregated partially on every partition) gives the types
-    that every non-NULL value fits, and the narrowest of those wins. Columns that are
-    already typed keep their type. Output: table_name, column_name, position,
-    declared_type, inferred_type, non_null_values.
+    The columns are unpivoted into (position, value) rows, so the candidate-type tests
+    appear once in the generated code whatever the number of columns. Each text value
+    becomes a bitmask of the candidate types it fits; a group-by on the column position
+    (partially aggregated on every partition, so only a handful of rows per partition are
+    shuffled) ANDs the masks, giving the types every non-NULL value fits, and the narrowest
+    of those wins. Columns that are already typed keep their type. Output: table_name,
+    column_name, position, declared_type, inferred_type, non_null_values.
     """
     fields = df.schema.fields
-    aggs = []
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.count(c).alias(f"n{i}"))
-        if isinstance(f.dataType, T.StringType):
-            mask = reduce(lambda a, b: a.bitwiseOR(b), [
-                F.when(_fits(c, typ), F.lit(1 << k)).otherwise(F.lit(0))
-                for k, typ in enumerate(_CANDIDATES)])
-            aggs.append(F.bit_and(F.when(c.isNotNull(), mask)).alias(f"m{i}"))
-    stats = df.agg(*aggs)
-    rows = []
-    for i, f in enumerate(fields):
-        declared = f.dataType.simpleString()
-        if isinstance(f.dataType, T.StringType):
-            inferred = F.lit("string")
-            for k, typ in reversed(list(enumerate(_CANDIDATES))):
-                fits_all = (F.col(f"m{i}").bitwiseAND(F.lit(1 << k)) != 0)
-                inferred = F.when(fits_all, F.lit(typ)).otherwise(inferred)
-        else:
-            inferred = F.lit(declared)
-        rows.append(F.struct(
-            F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
-            F.lit(i + 1).alias("position"), F.lit(declared).alias("declared_type"),
-            inferred.alias("inferred_type"), F.col(f"n{i}").alias("non_null_values")))
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    names = F.array(*[F.lit(f.name) for f in fields])
+    declared = F.array(*[F.lit(f.dataType.simpleString()) for f in fields])
+    is_text = F.array(*[F.lit(isinstance(f.dataType, T.StringType)) for f in fields])
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(i + 1).alias("position"), F.col(f"`{f.name}`").cast("string").alias("v"))
+        for i, f in enumerate(fields)]))
+    values = df.select(cells.alias("c")).select("c.position", "c.v")
+    v = F.col("v")
+    mask = reduce(lambda a, b: a.bitwiseOR(b), [
+        F.when(_fits(v, typ), F.lit(1 << k)).otherwise(F.lit(0))
+        for k, typ in enumerate(_CANDIDATES)])
+    text_here = F.element_at(is_text, F.col("position"))
+    stats = values.groupBy("position").agg(
+        F.count(v).alias("non_null_values"),
+        F.bit_and(F.when(v.isNotNull() & text_here, mask)).alias("m"))
+    inferred = F.lit("string")
+    for k, typ in reversed(list(enumerate(_CANDIDATES))):
+        inferred = F.when(F.col("m").bitwiseAND(F.lit(1 << k)) != 0, F.lit(typ)).otherwise(inferred)
+    declared_here = F.element_at(declared, F.col("position"))
+    return stats.select(
+        F.lit(table).alias("table_name"),
+        F.element_at(names, F.col("position")).alias("column_name"),
+        F.col("position").cast("int").alias("position"),
+        declared_here.alias("declared_type"),
+        F.when(F.element_at(is_text, F.col("position")), inferred)
+        .otherwise(declared_here).alias("inferred_type"),
+        "non_null_values")
