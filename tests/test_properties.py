@@ -4,6 +4,7 @@ on partitioning. Plans contain no Python evaluation and no cartesian product."""
 
 from __future__ import annotations
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -83,3 +84,20 @@ def test_engine_plans_have_no_python_or_cartesian(spark):
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                     "BroadcastNestedLoopJoin"):
             assert bad not in plan, (job.__name__, bad)
+
+
+@pytest.mark.parametrize("partitions", ["1", "13"])
+def test_gold_results_do_not_depend_on_shuffle_partitions(spark, partitions):
+    from tests.conftest import data_dir
+    from ledgerlake import jobs
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    reference = jobs.customer_360_via_accounts(spark, data_dir("odd")).collect()
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        again = jobs.customer_360_via_accounts(spark, data_dir("odd")).collect()
+        latest = jobs.silver_payments_latest(spark, data_dir("odd")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert_same_rows(again, reference)
+    assert_same_rows(latest, jobs.silver_payments_latest(spark, data_dir("odd")).collect())
