@@ -241,3 +241,16 @@ def test_silver_from_csv_landing_and_catalog_table(spark):
     register_table(spark, "csvland_db.bronze_loans", f"{SRC}/loans.parquet")
     from_table = silver_from_table(spark, "loans", "csvland_db.bronze_loans", DEFAULT_RUN_TS)
     assert_same_rows(from_table.collect(), from_parquet.collect())
+
+
+def test_gold_over_written_silver_reads_only_needed_columns(spark):
+    root = tempfile.mkdtemp(prefix="lake-")
+    for entity in lakehouse.SILVER_ORDER:
+        spark.sql(f"DROP TABLE IF EXISTS {lakehouse.silver_table_name(entity)}")
+    lakehouse.lakehouse_refresh(spark, SRC, root, DEFAULT_RUN_TS).collect()
+    plan = lakehouse.customer_360_from_catalog(spark)._jdf.queryExecution().executedPlan()
+    text = plan.toString()
+    assert "ReadSchema: struct<account_id:string,amount:double>" in text
+    assert "ReadSchema: struct<loan_id:string,amount:double,status:string>" in text
+    for entity in lakehouse.SILVER_ORDER:
+        spark.sql(f"DROP TABLE IF EXISTS {lakehouse.silver_table_name(entity)}")
