@@ -13,7 +13,7 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake import jobs
 from ledgerlake.session import builder_with_defaults
@@ -23,7 +23,8 @@ def _job_names() -> list[str]:
     return sorted(n for n, f in vars(jobs).items()
                   if inspect.isfunction(f) and f.__module__ == jobs.__name__
                   and not n.startswith("_") and list(inspect.signature(f).parameters)[:2]
-                  == ["spark", "source_dir"])
+                  == ["spark", "source_dir"]
+                  and inspect.signature(f).return_annotation in ("DataFrame", DataFrame))
 
 
 def main(argv: list[str] | None = None) -> int:
