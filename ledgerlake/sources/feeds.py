@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerlake.functions.lineage import source_file
+from ledgerlake.sources.storage import path_exists
 from ledgerlake.specs import FEED_SCHEMAS
 
 
@@ -54,10 +55,18 @@ def stream_feed(spark: SparkSession, source_dir: str, feed: str,
     """Streaming read of one feed: every file that lands becomes part of a micro-batch.
 
     A folder feed is watched as a folder; a single-file feed is watched through its parent
-    folder with a file-name filter, since a file stream always lists a folder.
+    folder with a file-name filter, since a file stream always lists a folder. Files that
+    have already landed are checked against the declared columns first, since a stream
+    binds its schema by name and would otherwise read a missing column as NULL.
     """
     schema = schema or FEED_SCHEMAS[feed]
     path = feed_path(source_dir, feed)
+    if feed in FEED_SCHEMAS and path_exists(spark, path):
+        from ledgerlake.sources.schema_check import schema_problems
+
+        problems = schema_problems(feed, spark.read.parquet(path).schema, FEED_SCHEMAS[feed])
+        if problems:
+            raise FeedSchemaError(f"feed {feed} does not match its declaration: {problems}")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -254,3 +254,13 @@ def test_gold_over_written_silver_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<loan_id:string,amount:double,status:string>" in text
     for entity in lakehouse.SILVER_ORDER:
         spark.sql(f"DROP TABLE IF EXISTS {lakehouse.silver_table_name(entity)}")
+
+
+def test_stream_of_a_feed_with_a_missing_column_does_not_start(spark):
+    from ledgerlake.sources.feeds import stream_feed
+
+    base = tempfile.mkdtemp(prefix="feed-")
+    (spark.read.parquet(f"{SRC}/loans.parquet").drop("interest_rate")
+     .write.parquet(os.path.join(base, "loans.parquet")))
+    with pytest.raises(FeedSchemaError):
+        stream_feed(spark, base, "loans")
