@@ -7,7 +7,8 @@ What their number and place in the order rule out is dropped, and the rest is co
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.llm.tables import materialise, without
 from ledgerlake.llm.vocabulary import Remembered
@@ -27,39 +29,78 @@ COUNT_BITS = 18
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shingles(line: bytes, word: Remembered) -> np.ndarray:
-    """Sorted distinct shingle hashes of a line; a shorter line is one shingle. A to Z and a to z
-    are the same, and white space only separates words."""
-    words = np.array([word[w] for w in line.lower().split()], np.uint64)
-    size = min(SHINGLE, len(words))
-    mixed = np.zeros(len(words) - size + 1 if size else 0, np.uint64)
+def _mixed(words: np.ndarray, starts: np.ndarray | slice, size: int) -> np.ndarray:
+    """Hashes of the runs of ``size`` words that begin at ``starts``."""
+    mixed = np.uint64(0)
     for i in range(size):
-        mixed = (mixed ^ words[i:len(words) - size + 1 + i]) * _FACTOR
+        part = words[i:len(words) - size + 1 + i][starts] if isinstance(starts, slice) else words[starts + i]
+        mixed = (mixed ^ part) * _FACTOR
         mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
-
-
-def _lines(text: str | None, word: Remembered) -> Iterator[tuple[int, np.ndarray]]:
-    """Number and shingles of each line that has words."""
-    for number, line in enumerate((text or "").encode("utf-8", "replace").split(b"\n")):
-        if (found := shingles(line, word)).size:
-            yield number, found
+    return mixed
+
+
+@dataclass
+class Lines:
+    """The lines with words of some texts: which text, which line of it, and all shingle hashes with
+    the line each belongs to."""
+
+    text: np.ndarray
+    number: np.ndarray
+    shingle: np.ndarray
+    line: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Iterable[str | None], word: Remembered) -> Lines:
+        """A line of under five words is one shingle. A to Z and a to z are the same, and white space
+        only separates words."""
+        words, counts, owners, numbers = [], [], [], []
+        for owner, text in enumerate(texts):
+            for number, line in enumerate((text or "").encode("utf-8", "replace").lower().split(b"\n")):
+                if found := line.split():
+                    words += found
+                    counts.append(len(found))
+                    owners.append(owner)
+                    numbers.append(number)
+        hashes = np.fromiter(map(word.__getitem__, words), np.uint64, len(words))
+        count = np.array(counts, np.int64)
+        ends = np.cumsum(count)
+        runs, lines = [], []
+        if len(words) >= SHINGLE:
+            line = np.repeat(np.arange(len(count)), count)[:len(words) - SHINGLE + 1]
+            whole = np.arange(len(line)) + SHINGLE <= ends[line]
+            runs.append(_mixed(hashes, slice(None), SHINGLE)[whole])
+            lines.append(line[whole])
+        for size in range(1, SHINGLE):
+            short = np.flatnonzero(count == size)
+            runs.append(_mixed(hashes, ends[short] - size, size))
+            lines.append(short)
+        return cls(np.array(owners, np.int64), np.array(numbers, np.int32),
+                   np.concatenate(runs).astype(np.uint64), np.concatenate(lines))
 
 
 def _hashed_words() -> Remembered:
     return Remembered(xxhash.xxh64_intdigest)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of up to 1000 documents."""
+    for batch in batches:
+        yield from (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000))
+
+
+def _count_places(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
 def shingle_counts(docs: DataFrame) -> np.ndarray:
-    """How many lines have a shingle of each hash: 2 ** COUNT_BITS numbers at any corpus size."""
+    """How often shingles of each hash occur: 2 ** COUNT_BITS numbers at any corpus size."""
     size = 1 << COUNT_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, totals = _hashed_words(), np.zeros(size, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                for _, found in _lines(text.as_py(), word):
-                    np.add.at(totals, (found >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
+        for part in _parts(batches):
+            found = Lines.of(part.column(0).to_pylist(), word)
+            totals += np.bincount(_count_places(found.shingle), minlength=size)
         used = np.flatnonzero(totals)
         yield pa.RecordBatch.from_pydict({"hash": pa.array(used), "n": pa.array(totals[used])})
 
@@ -70,32 +111,42 @@ def shingle_counts(docs: DataFrame) -> np.ndarray:
     return totals
 
 
-def _needed(size: int) -> int:
-    """The least overlap with a set of ``size`` or more that makes a match."""
-    return int(np.ceil(SIMILARITY * size - 1e-9))
-
-
 def _described(docs: DataFrame) -> DataFrame:
-    """A row for each line: doc, line, key (of its whole set), size, and its rarest shingles."""
+    """A row for each line: doc, line, key (of its whole set), size, parity and its rarest shingles.
+
+    Each bit of ``parity`` tells whether an odd number of shingles falls on it, so two sets differ in
+    at least as many shingles as their parities differ in bits.
+    """
     rarity = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs))
+    schema = T.StructType([
+        docs.schema["doc"], T.StructField("line", T.IntegerType()), T.StructField("key", T.LongType()),
+        T.StructField("size", T.IntegerType()), T.StructField("parity", T.LongType()),
+        T.StructField("rare", T.ArrayType(T.LongType()))])
 
-    @F.pandas_udf("array<struct<line:int,key:long,size:int,rare:array<long>>>")
-    def describe(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word = _hashed_words()
-        for texts in batches:
-            rows = []
-            for text in texts:
-                lines = []
-                for number, found in _lines(text, word):
-                    counts = rarity.value[(found >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
-                    many = len(found) - _needed(len(found)) + 1
-                    rare = found[np.argsort(counts, kind="stable")[:many]].view(np.int64)
-                    key = xxhash.xxh64_intdigest(found.tobytes())
-                    lines.append({"line": number, "key": key - (key >> 63 << 64), "size": len(found), "rare": rare})
-                rows.append(lines)
-            yield pd.Series(rows, dtype=object)
-
-    return docs.select("doc", F.explode(describe("text")).alias("x")).select("doc", "x.*")
+        for part in _parts(batches):
+            found = Lines.of(part.column(1).to_pylist(), word)
+            if not found.text.size:
+                continue
+            order = np.lexsort((found.shingle, rarity.value[_count_places(found.shingle)], found.line))
+            shingle, line = found.shingle[order], found.line[order]
+            new = np.ones(len(line), bool)
+            new[1:] = (shingle[1:] != shingle[:-1]) | (line[1:] != line[:-1])
+            shingle, line = shingle[new], line[new]
+            size = np.bincount(line)
+            starts = np.cumsum(size) - size
+            key = np.add.reduceat(shingle * _FACTOR ^ shingle >> np.uint64(31), starts)
+            parity = np.bitwise_xor.reduceat(np.uint64(1) << (shingle & np.uint64(63)), starts)
+            many = size - np.ceil(SIMILARITY * size - 1e-9).astype(np.int64) + 1
+            rare = shingle[np.arange(len(line)) - starts[line] < many[line]].view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(pa.array(found.text)), pa.array(found.number), pa.array(key.view(np.int64)),
+                 pa.array(size.astype(np.int32)), pa.array(parity.view(np.int64)),
+                 pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(many)]).astype(np.int32), pa.array(rare))],
+                names=schema.names)
+
+    return docs.select("doc", "text").mapInArrow(describe, schema)
 
 
 def _shingle_column(text: Column, numbers: Column) -> Column:
@@ -106,26 +157,33 @@ def _shingle_column(text: Column, numbers: Column) -> Column:
         for texts, wanted in batches:
             rows = []
             for text, some in zip(texts, wanted):
-                lines = text.encode("utf-8", "replace").split(b"\n")
-                rows.append([{"line": int(i), "shingles": shingles(lines[i], word).view(np.int64)} for i in some])
+                lines = text.split("\n")
+                found = Lines.of([lines[i] for i in some], word)
+                rows.append([{"line": int(i), "shingles": np.unique(found.shingle[found.line == n]).view(np.int64)}
+                             for n, i in enumerate(some)])
             yield pd.Series(rows, dtype=object)
 
     return chosen(text, numbers)
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs (later, earlier) of keys that share a rare shingle and may match by size and place."""
-    places = sets.select("key", "size", "first", F.posexplode("rare").alias("place", "shingle"))
+    """Pairs (later, earlier) of keys that share a rare shingle and may match by size, place and parity."""
+    places = (sets.select("key", F.posexplode("rare").alias("place", "shingle"))
+              .repartition("shingle"))
     shared = places.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    places = materialise(places.join(shared, "shingle"), "rare-shingles")
+    places = materialise(places.join(shared, "shingle").join(sets.select("key", "size", "parity", "first"), "key"),
+                         "rare-shingles")
     a, b = places.alias("a"), places.alias("b")
     smaller = F.least("a.size", "b.size")
     larger = F.greatest("a.size", "b.size")
-    rest = 1 + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) - 1
+    rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     before = F.least("a.place", "b.place")
     overlap = F.ceil(SIMILARITY / (1 + SIMILARITY) * (F.col("a.size") + F.col("b.size")) - 1e-9)
+    differ = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    most = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("a.size") + F.col("b.size")) + 1e-9
     return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("b.first") < F.col("a.first"))
                   & (smaller >= SIMILARITY * larger - 1e-9) & (before + rest >= overlap)
+                  & (differ <= most)
                   ).select(F.col("a.key").alias("later"), F.col("b.key").alias("earlier")).distinct()
 
 
@@ -136,7 +194,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = materialise(_described(docs), "lines")
     at = F.struct("doc", "line")
-    sets = materialise(lines.groupBy("key").agg(F.min(at).alias("first"), F.first("size").alias("size"),
+    sets = materialise(lines.groupBy("key").agg(F.min(at).alias("first"), F.first("size").alias("size"), F.first("parity").alias("parity"),
                                                 F.first("rare").alias("rare")), "line-sets")
     pairs = materialise(_candidates(sets), "line-pairs")
     asked = pairs.select(F.explode(F.array("later", "earlier")).alias("key")).distinct().join(sets, "key")
@@ -164,7 +222,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     stay alike. A text of which nothing is left is empty; null stays null.
     """
     doc = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc")
-    found = repeated_lines(docs.where("text is not null").select(doc, "text").dropDuplicates(["doc"]))
+    found = repeated_lines(docs.where("text is not null").select(doc, "text"))
     found = found.withColumnRenamed("doc", "found_doc")
     carried = F.struct(*without(docs, "n_removed_lines")).alias("row")
     joined = docs.select(doc, carried).join(found, F.col("doc") == F.col("found_doc"), "left")

@@ -88,7 +88,7 @@ def plainly_removed(texts: dict[int, str | None]) -> dict[int, str | None]:
     for i, text in sorted(texts.items()):
         left = []
         for line in (text or "").split("\n"):
-            own = set(lines.shingles(line.encode(), word).tolist())
+            own = set(lines.Lines.of([line], word).shingle.tolist())
             if not own or not any(len(own & x) >= 0.8 * len(own | x) - 1e-9 for x in seen):
                 left.append(line)
             if own:
