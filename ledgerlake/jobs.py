@@ -21,7 +21,7 @@ from ledgerlake.plans import silver as silver_plan
 from ledgerlake.plans.silver import publish_silver, silver
 from ledgerlake.sources import schema_check
 from ledgerlake.sources.feeds import feed_path, read_feed, stream_feed
-from ledgerlake.sources.storage import lakehouse_root
+from ledgerlake.sources.storage import lakehouse_root, new_version_root
 from ledgerlake.specs import ALERT_FILES_SCHEMA, FEED_SCHEMAS, SPECS
 from ledgerlake.streaming import alerts as stream_alerts
 from ledgerlake.streaming import payments as stream_payments
@@ -354,14 +354,15 @@ def infer_bronze_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 def lakehouse_refresh(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
                       root: str | None = None) -> DataFrame:
     """Refresh every silver table, then both gold tables from them; row count per table."""
-    return lakehouse.lakehouse_refresh(spark, source_dir, root or lakehouse_root(spark), run_ts)
+    return lakehouse.lakehouse_refresh(spark, source_dir, root or new_version_root(spark), run_ts)
 
 
 def register_silver_accounts(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
                              root: str | None = None) -> DataFrame:
     """Write and register silver accounts; rows per registered (year, month) partition."""
-    return lakehouse.register_silver_accounts(spark, source_dir, root or lakehouse_root(spark),
-                                              run_ts)
+    return lakehouse.register_silver_accounts(
+        spark, source_dir, root or new_version_root(spark), run_ts,
+        elsewhere="refuse" if root else "keep")
 
 
 def catalog_discovery(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,

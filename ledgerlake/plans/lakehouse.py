@@ -41,24 +41,24 @@ def gold_path(root: str, table: str) -> str:
     return f"{root}/gold/{table}"
 
 
+def _publish_gold(df: DataFrame, root: str, table: str) -> DataFrame:
+    """Write the folder first and point the catalog at it last; of runs side by side, one wins."""
+    path, name = gold_path(root, table), f"{GOLD_DB}.{table}"
+    df.write.mode("overwrite").parquet(path)
+    df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {GOLD_DB}")
+    df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
+    register_table(df.sparkSession, name, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish_customer_360(df: DataFrame, root: str) -> DataFrame:
     """Replace the customer 360 folder and register it as gold_db.customer_360."""
-    spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {GOLD_DB}")
-    path = gold_path(root, "customer_360")
-    (df.write.format("parquet").mode("overwrite").option("path", path)
-     .saveAsTable(f"{GOLD_DB}.customer_360"))
-    return spark.read.schema(df.schema).parquet(path)
+    return _publish_gold(df, root, "customer_360")
 
 
 def publish_loan_risk(df: DataFrame, root: str) -> DataFrame:
     """Replace the unpartitioned loan risk folder and register gold_db.loan_risk_scoring."""
-    spark = df.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {GOLD_DB}")
-    path = gold_path(root, "loan_risk_scoring")
-    (df.write.format("parquet").mode("overwrite").option("path", path)
-     .saveAsTable(f"{GOLD_DB}.loan_risk_scoring"))
-    return spark.read.schema(df.schema).parquet(path)
+    return _publish_gold(df, root, "loan_risk_scoring")
 
 
 def silver_table_name(entity: str) -> str:
@@ -108,16 +108,20 @@ def lakehouse_refresh(spark: SparkSession, source_dir: str, root: str, run_ts: R
 
 
 def register_silver_accounts(spark: SparkSession, source_dir: str, root: str,
-                             run_ts: RunTs) -> DataFrame:
+                             run_ts: RunTs, elsewhere: str = "refuse") -> DataFrame:
     """Write silver accounts, register the folder as silver_db.silver_accounts (an existing
-    registration is left as it is) and report the rows of each registered partition."""
-    publish_silver(silver(spark, source_dir, "accounts", run_ts), ACCOUNTS, root)
-    name = f"{SILVER_DB}.{ACCOUNTS.silver_table}"
-    where = table_location(spark, name)
-    if where != qualified(spark, silver_path(root, ACCOUNTS)):
-        raise ValueError(f"{name} is registered at {where}, not at the folder just written "
-                         f"under {root}; drop that registration to move the table")
-    return (spark.table(name).groupBy("year", "month")
+    registration is left as it is) and report the rows of each partition written.
+
+    A registration of another folder is an error, unless ``elsewhere`` is ``keep``."""
+    rows = publish_silver(silver(spark, source_dir, "accounts", run_ts), ACCOUNTS, root)
+    if elsewhere != "keep":
+        name = f"{SILVER_DB}.{ACCOUNTS.silver_table}"
+        where = table_location(spark, name)
+        if where != qualified(spark, silver_path(root, ACCOUNTS)):
+            raise ValueError(f"{name} is registered at {where}, not at the folder just written "
+                             f"under {root}; drop that registration to move the table")
+        rows = spark.table(name)
+    return (rows.groupBy("year", "month")
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.col("year").cast("int"), F.col("month").cast("int"), "row_count"))
 

@@ -17,7 +17,7 @@ from ledgerlake.operators.cleaning import (
     clean_entity,
     with_pii_tags,
 )
-from ledgerlake.sources.catalog import register_table, scan_table
+from ledgerlake.sources.catalog import qualified, register_table, scan_table, table_location
 from ledgerlake.sources.feeds import read_declared_csv, read_feed
 from ledgerlake.sources.storage import lakehouse_root, read_table, write_parquet, write_partitioned
 from ledgerlake.specs import FEED_SCHEMAS, SPECS, STANDALONE_ACCOUNTS_SCHEMA, EntitySpec
@@ -79,7 +79,8 @@ def publish_silver(df: DataFrame, spec: EntitySpec, root: str | None = None,
     name = f"{SILVER_DB}.{spec.silver_table}"
     created = register and register_table(spark, name, path, "parquet",
                                            partitioned=bool(spec.partition_by))
-    if not created and spark.catalog.tableExists(name):
+    if not created and spark.catalog.tableExists(name) and (
+            table_location(spark, name) == qualified(spark, path)):
         # The files under a registered table changed: make the catalog see the new ones.
         if spec.partition_by:
             spark.catalog.recoverPartitions(name)

@@ -7,6 +7,7 @@ never overwrite a folder that the same job is reading.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,11 @@ def lakehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerlake"
 
 
+def new_version_root(spark: SparkSession) -> str:
+    """A root folder of its own for one run, so that no other run replaces files it reads."""
+    return f"{lakehouse_root(spark)}/versions/{uuid.uuid4().hex}"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for lineage cuts: ``spark.checkpoint.dir`` when the cluster names one,
     else ``_checkpoints`` under the lakehouse root."""
@@ -58,13 +64,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
-    """Schema of the table stored at ``path`` (from file footers), or None if absent."""
+    """Schema of the table stored at ``path`` (from file footers), or None if absent.
+
+    A folder that exists but can't be read raises: an unknown schema must stop an overwrite.
+    """
     if not path_exists(spark, path):
         return None
-    try:
-        return spark.read.format(fmt).load(path).schema
-    except Exception:
-        return None
+    return spark.read.format(fmt).load(path).schema
 
 
 def schema_differences(old: T.StructType, new: T.StructType
