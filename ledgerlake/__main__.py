@@ -1,6 +1,6 @@
 """Run a named job from the command line.
 
-    python -m ledgerlake <job> <source_dir> [--run-ts TS] [--root DIR] [--publish]
+    python -m ledgerlake <job> <source_dir> [--run-ts TS] [--root DIR] [--dry-run]
                          [--out DIR] [--show N]
 
 The job's result is written as Parquet to ``--out`` (replacing it) or shown. ``--root``
@@ -34,9 +34,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--run-ts")
     parser.add_argument("--root")
     parser.add_argument("--out")
-    parser.add_argument("--publish", action="store_true",
-                        help="silver and gold jobs: also replace and register their table; "
-                             "alert job: also write the alert file")
+    parser.add_argument("--dry-run", action="store_true",
+                        help="silver and gold jobs: leave their table as it is; "
+                             "alert job: write no alert file")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
 
@@ -50,10 +50,9 @@ def main(argv: list[str] | None = None) -> int:
     params = inspect.signature(fn).parameters
     if args.run_ts and "run_ts" in params:
         kwargs["run_ts"] = args.run_ts
-    if args.publish and "publish" in params:
-        kwargs["publish"] = True
-    if args.publish and "export" in params:
-        kwargs["export"] = True
+    for writes in ("publish", "export"):
+        if args.dry_run and writes in params:
+            kwargs[writes] = False
     result = fn(spark, args.source_dir, **kwargs)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -21,7 +21,7 @@ from ledgerlake.plans import silver as silver_plan
 from ledgerlake.plans.silver import publish_silver, silver
 from ledgerlake.sources import schema_check
 from ledgerlake.sources.feeds import feed_path, read_feed, stream_feed
-from ledgerlake.sources.storage import lakehouse_root, new_version_root
+from ledgerlake.sources.storage import lakehouse_root, new_version_root, write_parquet
 from ledgerlake.specs import ALERT_FILES_SCHEMA, FEED_SCHEMAS, SPECS
 from ledgerlake.streaming import alerts as stream_alerts
 from ledgerlake.streaming import payments as stream_payments
@@ -36,77 +36,77 @@ def _silver_job(spark: SparkSession, source_dir: str, entity: str, run_ts: RunTs
     df = silver(spark, source_dir, entity, run_ts, dedup)
     if not publish:
         return df
-    return publish_silver(df, SPECS[entity], root or lakehouse_root(spark))
+    return publish_silver(df, SPECS[entity], root)
 
 
 # --- silver -------------------------------------------------------------------------------
-# With publish=True a silver job also replaces its partitioned table folder (customers and
-# accounts refuse a schema change), tags personal-data columns, registers the table in
-# silver_db and returns the table read back from storage.
+# A silver job replaces its partitioned table (customers and accounts refuse a schema change),
+# tags personal-data columns, points the table's entry in silver_db at it and returns it read
+# back. With publish=False it only returns the rows.
 
 def silver_customers(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
-                     publish: bool = False, root: str | None = None) -> DataFrame:
+                     publish: bool = True, root: str | None = None) -> DataFrame:
     """Typed, filled, deduplicated customer records with lineage (partitioned by state)."""
     return _silver_job(spark, source_dir, "customers", run_ts, "file", publish, root)
 
 
 def silver_accounts(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
-                    publish: bool = False, root: str | None = None) -> DataFrame:
+                    publish: bool = True, root: str | None = None) -> DataFrame:
     """Typed, filled, deduplicated account records with lineage (by open year and month)."""
     return _silver_job(spark, source_dir, "accounts", run_ts, "file", publish, root)
 
 
 def silver_loans(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
-                 publish: bool = False, root: str | None = None) -> DataFrame:
+                 publish: bool = True, root: str | None = None) -> DataFrame:
     """Typed, filled, deduplicated loan records with lineage (by loan type and start year)."""
     return _silver_job(spark, source_dir, "loans", run_ts, "file", publish, root)
 
 
 def silver_loan_payments(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
-                         publish: bool = False, root: str | None = None) -> DataFrame:
+                         publish: bool = True, root: str | None = None) -> DataFrame:
     """Typed, filled, deduplicated payment records with lineage (by payment year, month)."""
     return _silver_job(spark, source_dir, "loan_payments", run_ts, "file", publish, root)
 
 
 def silver_transactions(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
-                        publish: bool = False, root: str | None = None) -> DataFrame:
+                        publish: bool = True, root: str | None = None) -> DataFrame:
     """Typed, filled, deduplicated transactions with lineage (by transaction year, month)."""
     return _silver_job(spark, source_dir, "transactions", run_ts, "file", publish, root)
 
 
 def silver_loans_content_dedup(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
-                               publish: bool = False, root: str | None = None) -> DataFrame:
+                               publish: bool = True, root: str | None = None) -> DataFrame:
     """Silver loans with a run-independent content hash; a record landed in several files
     is kept once, from the greatest file name."""
     return _silver_job(spark, source_dir, "loans", run_ts, "content", publish, root)
 
 
 def silver_transactions_content_dedup(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
-                                      publish: bool = False, root: str | None = None) -> DataFrame:
+                                      publish: bool = True, root: str | None = None) -> DataFrame:
     """Silver transactions with a content hash, so replays in later files are kept once."""
     return _silver_job(spark, source_dir, "transactions", run_ts, "content", publish, root)
 
 
 def silver_loans_latest(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
-                        publish: bool = False, root: str | None = None) -> DataFrame:
+                        publish: bool = True, root: str | None = None) -> DataFrame:
     """Current state of each loan: one row per loan_id from the latest landing file."""
     return _silver_job(spark, source_dir, "loans", run_ts, "latest", publish, root)
 
 
 def silver_payments_latest(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
-                           publish: bool = False, root: str | None = None) -> DataFrame:
+                           publish: bool = True, root: str | None = None) -> DataFrame:
     """Current state of each payment: one row per payment_id from the latest landing file."""
     return _silver_job(spark, source_dir, "loan_payments", run_ts, "latest", publish, root)
 
 
 def silver_accounts_latest(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
-                           publish: bool = False, root: str | None = None) -> DataFrame:
+                           publish: bool = True, root: str | None = None) -> DataFrame:
     """Current state of each account: one row per account_id from the latest landing file."""
     return _silver_job(spark, source_dir, "accounts", run_ts, "latest", publish, root)
 
 
 def silver_customers_latest(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
-                            publish: bool = False, root: str | None = None) -> DataFrame:
+                            publish: bool = True, root: str | None = None) -> DataFrame:
     """Current customer profile: one row per customer_id from the latest landing file."""
     return _silver_job(spark, source_dir, "customers", run_ts, "latest", publish, root)
 
@@ -119,14 +119,14 @@ def _silver_inputs(spark: SparkSession, source_dir: str, run_ts: RunTs):
 
 
 def customer_360(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
-                 publish: bool = False, root: str | None = None) -> DataFrame:
+                 publish: bool = True, root: str | None = None) -> DataFrame:
     """Every silver customer row with loan, payment, account and transaction measures;
-    transactions attach where their account_id equals the customer_id. With ``publish``
-    the gold folder is replaced and registered as gold_db.customer_360."""
+    transactions attach where their account_id equals the customer_id. The result
+    replaces gold_db.customer_360 unless ``publish`` is off."""
     s = _silver_inputs(spark, source_dir, run_ts)
     df = gold.customer_360(s["customers"], s["loans"], s["loan_payments"], s["accounts"],
                            s["transactions"])
-    return lakehouse.publish_customer_360(df, root or lakehouse_root(spark)) if publish else df
+    return lakehouse.publish_gold(df, "customer_360", root) if publish else df
 
 
 def customer_360_no_ingestion_time(spark: SparkSession, source_dir: str,
@@ -138,24 +138,23 @@ def customer_360_no_ingestion_time(spark: SparkSession, source_dir: str,
 
 
 def customer_360_via_accounts(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
-                              publish: bool = False, root: str | None = None) -> DataFrame:
+                              publish: bool = True, root: str | None = None) -> DataFrame:
     """Customer 360 with transactions reaching customers through the accounts they own.
-    With ``publish`` it replaces the gold_db.customer_360 folder and registration."""
+    The result replaces gold_db.customer_360 unless ``publish`` is off."""
     s = _silver_inputs(spark, source_dir, run_ts)
     df = gold.customer_360(s["customers"], s["loans"], s["loan_payments"], s["accounts"],
                            s["transactions"], txn_attribution="accounts")
-    return lakehouse.publish_customer_360(df, root or lakehouse_root(spark)) if publish else df
+    return lakehouse.publish_gold(df, "customer_360", root) if publish else df
 
 
 def loan_risk_scoring(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
-                      publish: bool = False, root: str | None = None) -> DataFrame:
+                      publish: bool = True, root: str | None = None) -> DataFrame:
     """Each silver loan row with duration, payment history, owner balances, default flag.
-    With ``publish`` an unpartitioned folder is replaced and registered as
-    gold_db.loan_risk_scoring."""
+    The result replaces gold_db.loan_risk_scoring unless ``publish`` is off."""
     df = gold.loan_risk_scoring(silver(spark, source_dir, "loans", run_ts),
                                 silver(spark, source_dir, "loan_payments", run_ts),
                                 silver(spark, source_dir, "accounts", run_ts))
-    return lakehouse.publish_loan_risk(df, root or lakehouse_root(spark)) if publish else df
+    return lakehouse.publish_gold(df, "loan_risk_scoring", root) if publish else df
 
 
 # --- rollups ------------------------------------------------------------------------------
@@ -354,7 +353,7 @@ def infer_bronze_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 def lakehouse_refresh(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
                       root: str | None = None) -> DataFrame:
     """Refresh every silver table, then both gold tables from them; row count per table."""
-    return lakehouse.lakehouse_refresh(spark, source_dir, root or new_version_root(spark), run_ts)
+    return lakehouse.lakehouse_refresh(spark, source_dir, root, run_ts)
 
 
 def register_silver_accounts(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
@@ -368,7 +367,7 @@ def register_silver_accounts(spark: SparkSession, source_dir: str, run_ts: RunTs
 def catalog_discovery(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
                       root: str | None = None) -> DataFrame:
     """Register the bronze feeds and silver folders; their columns, types and partitions."""
-    return lakehouse.catalog_discovery(spark, source_dir, root or lakehouse_root(spark), run_ts)
+    return lakehouse.catalog_discovery(spark, source_dir, root, run_ts)
 
 
 def catalog_schema_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -379,21 +378,21 @@ def catalog_schema_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 def tag_pii(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
             root: str | None = None) -> DataFrame:
     """The personal-data marking stored with the written silver customer table."""
-    return lakehouse.tag_pii(spark, source_dir, root or lakehouse_root(spark), run_ts)
+    return lakehouse.tag_pii(spark, source_dir, root, run_ts)
 
 
 def silver_schema_guard(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
                         root: str | None = None) -> DataFrame:
     """Schema differences of each silver job against its stored table, with whether the
-    job allows them; disallowed overwrites are skipped."""
-    return lakehouse.silver_schema_guard(spark, source_dir, root or lakehouse_root(spark), run_ts)
+    job allows them."""
+    return lakehouse.silver_schema_guard(spark, source_dir, root, run_ts)
 
 
 def silver_accounts_standalone(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
                                root: str | None = None) -> DataFrame:
     """Catalog-free account cleaning into one unpartitioned Parquet folder."""
     bronze = read_feed(spark, source_dir, "deposit_accounts")
-    out = f"{root or lakehouse_root(spark)}/standalone/accounts/{_digest(source_dir)}"
+    out = f"{root or new_version_root(spark)}/standalone/accounts/{_digest(source_dir)}"
     return silver_plan.accounts_standalone(spark, bronze, out, run_ts)
 
 
@@ -403,38 +402,35 @@ ALERT_THRESHOLD = 3
 
 
 def failed_payment_alerts(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
-                          threshold: int = ALERT_THRESHOLD, export: bool = False,
+                          threshold: int = ALERT_THRESHOLD, export: bool = True,
                           root: str | None = None) -> DataFrame:
-    """Customer 360 rows with more failed loan payments than the threshold. With
-    ``export`` the rows are also written as the one-file alert CSV (with a header) into the
-    alert landing folder, which is what triggers notification."""
-    rows = alerts.failed_payment_alerts(customer_360(spark, source_dir, run_ts), threshold)
-    if export:
-        alerts.export_alert_file(rows, _landing_dir(spark, source_dir, root))
+    """Customer 360 rows with more failed loan payments than the threshold. Unless
+    ``export`` is off, the rows are also written as the one-file alert CSV (with a header) into
+    the alert landing folder, which is what triggers notification."""
+    rows = alerts.failed_payment_alerts(
+        customer_360(spark, source_dir, run_ts, publish=False), threshold)
+    if not export:
+        return rows
+    root = root or new_version_root(spark)
+    written = f"{root}/gold/failed_payment_alerts"  # so that file and result are computed once
+    write_parquet(rows, written)
+    rows = spark.read.schema(rows.schema).parquet(written)
+    alerts.export_alert_file(rows, _landing_dir(root, source_dir))
     return rows
 
 
-def _landing_dir(spark: SparkSession, source_dir: str, root: str | None) -> str:
-    return f"{root or lakehouse_root(spark)}/landing/alerts/{_digest(source_dir)}"
-
-
-def export_failed_payment_alerts(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
-                                 threshold: int = ALERT_THRESHOLD,
-                                 root: str | None = None) -> str:
-    """Write the alert rows as the CSV file that triggers notification; returns its folder."""
-    landing = _landing_dir(spark, source_dir, root)
-    alerts.export_alert_file(failed_payment_alerts(spark, source_dir, run_ts, threshold), landing)
-    return landing
+def _landing_dir(root: str, source_dir: str) -> str:
+    return f"{root}/landing/alerts/{_digest(source_dir)}"
 
 
 def alert_export_to_digest(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
                            threshold: int = ALERT_THRESHOLD,
                            root: str | None = None) -> DataFrame:
     """Export the alert file, digest it into the notification and publish it to the outbox."""
-    outbox = f"{root or lakehouse_root(spark)}/outbox/export/{_digest(source_dir)}"
+    root = root or new_version_root(spark)
     return alerts.export_to_digest(
-        spark, failed_payment_alerts(spark, source_dir, run_ts, threshold),
-        _landing_dir(spark, source_dir, root), outbox)
+        spark, failed_payment_alerts(spark, source_dir, run_ts, threshold, export=False),
+        _landing_dir(root, source_dir), f"{root}/outbox/export/{_digest(source_dir)}")
 
 
 # --- streams ------------------------------------------------------------------------------

@@ -19,13 +19,16 @@ from ledgerlake.plans import gold
 from ledgerlake.plans.silver import SILVER_DB, publish_silver, silver, silver_path
 from ledgerlake.sources.catalog import (
     discover_tables,
+    point_table,
     qualified,
     refresh_schema,
     register_table,
+    registered_schema,
     table_location,
 )
 from ledgerlake.sources.feeds import feed_path
 from ledgerlake.sources.storage import (
+    new_version_root,
     schema_differences,
     stored_schema,
     storage_order,
@@ -41,26 +44,16 @@ def gold_path(root: str, table: str) -> str:
     return f"{root}/gold/{table}"
 
 
-def _publish_gold(df: DataFrame, root: str, table: str) -> DataFrame:
-    """Write the folder first and point the catalog at it last; of runs side by side, one wins."""
-    path, name = gold_path(root, table), f"{GOLD_DB}.{table}"
+def publish_gold(df: DataFrame, table: str, root: str | None = None) -> DataFrame:
+    """Write gold table ``table``, point its catalog entry there and return it read back.
+
+    Without ``root`` it goes to a new folder; with it, the folder below ``root`` is replaced."""
+    path = gold_path(root or new_version_root(df.sparkSession), table)
     df.write.mode("overwrite").parquet(path)
-    df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {GOLD_DB}")
-    df.sparkSession.sql(f"DROP TABLE IF EXISTS {name}")  # an external table: its files stay
-    register_table(df.sparkSession, name, path)
+    point_table(df.sparkSession, f"{GOLD_DB}.{table}", path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def publish_customer_360(df: DataFrame, root: str) -> DataFrame:
-    """Replace the customer 360 folder and register it as gold_db.customer_360."""
-    return _publish_gold(df, root, "customer_360")
-
-
-def publish_loan_risk(df: DataFrame, root: str) -> DataFrame:
-    """Replace the unpartitioned loan risk folder and register gold_db.loan_risk_scoring."""
-    return _publish_gold(df, root, "loan_risk_scoring")
-
-
 def silver_table_name(entity: str) -> str:
     return f"{SILVER_DB}.{SPECS[entity].silver_table}"
 
@@ -72,19 +65,12 @@ def customer_360_from_catalog(spark: SparkSession, txn_attribution: str = "id")
                              t["transactions"], txn_attribution)
 
 
-def loan_risk_from_catalog(spark: SparkSession) -> DataFrame:
-    """Loan risk scoring over the registered silver tables."""
-    return gold.loan_risk_scoring(spark.table(silver_table_name("loans")),
-                                  spark.table(silver_table_name("loan_payments")),
-                                  spark.table(silver_table_name("accounts")))
-
-
 def _count(df: DataFrame, name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("table_name"), "row_count")
 
 
-def lakehouse_refresh(spark: SparkSession, source_dir: str, root: str, run_ts: RunTs) -> DataFrame:
+def lakehouse_refresh(spark: SparkSession, source_dir: str, root: str | None, run_ts: RunTs) -> DataFrame:
     """Refresh all five silver tables, then both gold tables from the written silver, with
     one run time. Output: table_name and row_count of each written table.
 
@@ -96,12 +82,12 @@ def lakehouse_refresh(spark: SparkSession, source_dir: str, root: str, run_ts: R
     for entity in SILVER_ORDER:
         spec = SPECS[entity]
         written[entity] = publish_silver(silver(spark, source_dir, entity, run_ts), spec, root)
-    c360 = publish_customer_360(
+    c360 = publish_gold(
         gold.customer_360(written["customers"], written["loans"], written["loan_payments"],
-                          written["accounts"], written["transactions"]), root)
-    risk = publish_loan_risk(
+                          written["accounts"], written["transactions"]), "customer_360", root)
+    risk = publish_gold(
         gold.loan_risk_scoring(written["loans"], written["loan_payments"], written["accounts"]),
-        root)
+        "loan_risk_scoring", root)
     counts = [_count(written[e], SPECS[e].silver_table) for e in SILVER_ORDER]
     counts += [_count(c360, "customer_360"), _count(risk, "loan_risk_scoring")]
     return reduce(DataFrame.unionByName, counts)
@@ -136,10 +122,16 @@ def silver_targets(root: str) -> list[tuple[str, str, str, bool]]:
             for e in SILVER_ORDER]
 
 
-def catalog_discovery(spark: SparkSession, source_dir: str, root: str, run_ts: RunTs
+def catalog_discovery(spark: SparkSession, source_dir: str, root: str | None, run_ts: RunTs
                       ) -> DataFrame:
-    """Write the silver folders where missing, then register and describe the five bronze
-    feeds and the five silver tables."""
+    """Write the silver tables where missing (in the catalog or, with ``root``, in that folder),
+    then register and describe the five bronze feeds and the five silver tables."""
+    if root is None:
+        for entity in SILVER_ORDER:
+            if registered_schema(spark, silver_table_name(entity)) is None:
+                publish_silver(silver(spark, source_dir, entity, run_ts), SPECS[entity])
+        registered = [(SILVER_DB, SPECS[e].silver_table, "", True) for e in SILVER_ORDER]
+        return discover_tables(spark, bronze_targets(source_dir) + registered)
     for entity in SILVER_ORDER:
         spec = SPECS[entity]
         if stored_schema(spark, silver_path(root, spec)) is None:
@@ -169,7 +161,7 @@ def pii_columns(df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, PII_SCHEMA)
 
 
-def tag_pii(spark: SparkSession, source_dir: str, root: str, run_ts: RunTs) -> DataFrame:
+def tag_pii(spark: SparkSession, source_dir: str, root: str | None, run_ts: RunTs) -> DataFrame:
     """Write silver customers with email, phone and dob marked as personal data, read the
     table back and list the marking stored with it."""
     back = publish_silver(silver(spark, source_dir, "customers", run_ts), CUSTOMERS, root,
@@ -182,21 +174,20 @@ GUARD_SCHEMA = T.StructType([
     T.StructField("change", T.StringType()), T.StructField("allowed", T.BooleanType())])
 
 
-def silver_schema_guard(spark: SparkSession, source_dir: str, root: str, run_ts: RunTs
+def silver_schema_guard(spark: SparkSession, source_dir: str, root: str | None, run_ts: RunTs
                         ) -> DataFrame:
-    """Compare each silver job's new output schema with its stored table; overwrite the
-    tables whose differences are allowed (or absent) and leave the others untouched.
-    Output: one row per difference with whether the job allows it."""
+    """Compare each silver job's new output schema with its stored table: the registered one or,
+    with ``root``, the one in that folder. Output: one row per difference with whether the job
+    allows it. Nothing is written; ``publish_silver`` makes the same check and refuses."""
     rows = []
     for entity in SILVER_ORDER:
         spec = SPECS[entity]
         new = silver(spark, source_dir, entity, run_ts)
-        old = stored_schema(spark, silver_path(root, spec))
+        old = (stored_schema(spark, silver_path(root, spec)) if root
+               else registered_schema(spark, silver_table_name(entity)))
         if old is None:
             continue
         diffs = schema_differences(old, storage_order(new.schema, spec.partition_by))
         rows.extend((spec.silver_table, col, change, spec.schema_change_allowed)
                     for col, change, _, _ in diffs)
-        if not diffs or spec.schema_change_allowed:
-            publish_silver(new, spec, root)
     return spark.createDataFrame(rows, GUARD_SCHEMA)

@@ -17,9 +17,22 @@ from ledgerlake.operators.cleaning import (
     clean_entity,
     with_pii_tags,
 )
-from ledgerlake.sources.catalog import qualified, register_table, scan_table, table_location
+from ledgerlake.sources.catalog import (
+    point_table,
+    qualified,
+    register_table,
+    registered_schema,
+    scan_table,
+    table_location,
+)
 from ledgerlake.sources.feeds import read_declared_csv, read_feed
-from ledgerlake.sources.storage import lakehouse_root, read_table, write_parquet, write_partitioned
+from ledgerlake.sources.storage import (
+    new_version_root,
+    read_table,
+    refuse_schema_change,
+    write_parquet,
+    write_partitioned,
+)
 from ledgerlake.specs import FEED_SCHEMAS, SPECS, STANDALONE_ACCOUNTS_SCHEMA, EntitySpec
 
 SILVER_DB = "silver_db"
@@ -67,16 +80,25 @@ def publish_silver(df: DataFrame, spec: EntitySpec, root: str | None = None,
                    register: bool = True) -> DataFrame:
     """Replace the silver table of ``spec`` with ``df`` and return it read back.
 
-    Customers and accounts refuse an overwrite that changes the stored schema; loans,
-    payments and transactions may replace it. PII columns are tagged in the metadata.
+    Without ``root`` the rows go to a new folder, and the catalog entry moves there once all
+    are written. With ``root`` the folder below it is replaced, and an entry that points
+    elsewhere stays. Customers and accounts refuse an overwrite that changes the stored schema;
+    loans, payments and transactions may replace it. PII columns are tagged in the metadata.
     """
     spark = df.sparkSession
-    root = root or lakehouse_root(spark)
-    path = silver_path(root, spec)
+    name = f"{SILVER_DB}.{spec.silver_table}"
     out = with_pii_tags(df, spec.pii) if spec.pii else df
+    if root is None:
+        if not spec.schema_change_allowed:
+            refuse_schema_change(name, registered_schema(spark, name), out, spec.partition_by)
+        path = silver_path(new_version_root(spark), spec)
+        write_partitioned(out, path, spec.partition_by)
+        if register:
+            point_table(spark, name, path, partitioned=bool(spec.partition_by))
+        return read_table(spark, path, out.schema, spec.partition_by)
+    path = silver_path(root, spec)
     write_partitioned(out, path, spec.partition_by,
                       allow_schema_change=spec.schema_change_allowed)
-    name = f"{SILVER_DB}.{spec.silver_table}"
     created = register and register_table(spark, name, path, "parquet",
                                            partitioned=bool(spec.partition_by))
     if not created and spark.catalog.tableExists(name) and (

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerlake.sources.footers import merged_schema
 from ledgerlake.sources.storage import schema_differences
 
+#: Changing an entry takes several statements; jobs that share a session take turns.
+_ENTRIES = RLock()
+
 COLUMN_SCHEMA = T.StructType([
     T.StructField("database", T.StringType()),
     T.StructField("table_name", T.StringType()),
@@ -47,14 +52,32 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     whether it was created. A partitioned table has its partition folders recovered so
     every partition is visible.
     """
-    if "." in name:
+    with _ENTRIES:
+        if "." in name:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(name.split('.')[0])}")
+        if spark.catalog.tableExists(name):
+            return False
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {_q(name)} USING {fmt} LOCATION {_sql_string(path)}")
+        if partitioned:
+            spark.catalog.recoverPartitions(name)
+        return True
+
+
+def point_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
+    """Make table ``name`` stand for the finished Parquet folder ``path`` from now on.
+
+    The folder it stood for stays, since running queries may still read it.
+    """
+    with _ENTRIES:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(name.split('.')[0])}")
-    if spark.catalog.tableExists(name):
-        return False
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_q(name)} USING {fmt} LOCATION {_sql_string(path)}")
-    if partitioned:
-        spark.catalog.recoverPartitions(name)
-    return True
+        spark.sql(f"DROP TABLE IF EXISTS {_q(name)}")
+        register_table(spark, name, path, partitioned=partitioned)
+
+
+def registered_schema(spark: SparkSession, name: str) -> T.StructType | None:
+    """Schema of a registered table, or None where there is no such table."""
+    with _ENTRIES:
+        return spark.table(name).schema if spark.catalog.tableExists(name) else None
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -90,8 +113,9 @@ def discover_tables(spark: SparkSession, targets: Iterable[tuple[str, str, str,
     rows = []
     for db, table, path, partitioned in targets:
         name = f"{db}.{table}"
-        register_table(spark, name, path, fmt, partitioned)
-        rows.extend(table_columns(spark, name))
+        with _ENTRIES:
+            register_table(spark, name, path, fmt, partitioned)
+            rows.extend(table_columns(spark, name))
     return spark.createDataFrame(rows, COLUMN_SCHEMA)
 
 
@@ -100,19 +124,29 @@ def refresh_schema(spark: SparkSession, name: str, path: str, fmt: str = "parque
 
     Columns are compared by name, case-sensitive. Added columns are appended to the catalog
     entry; a type change re-registers the table over the same folder (the table is external,
-    so no data is touched); removed columns are only reported. Output: table_name,
-    column_name, change, old_type, new_type; empty when nothing changed.
+    so no data is touched); removed columns are reported and stay in the entry, where they
+    read as NULL. Files that disagree on a column's type count as a change to the type that
+    holds both. Output: table_name, column_name, change, old_type, new_type; empty when
+    nothing changed.
     """
     stored = spark.table(name).schema
-    current = spark.read.format(fmt).option("mergeSchema", True).load(path).schema
+    current = merged_schema(spark, path) if fmt == "parquet" else spark.read.format(fmt).load(path).schema
     diffs = [d for d in schema_differences(stored, current) if d[1] != "moved"]
     table = name.split(".")[-1]
     added = [(c, new) for c, change, _, new in diffs if change == "added"]
     changed = any(change == "type_changed" for _, change, _, _ in diffs)
     if changed:
-        partitioned = any(c.isPartition for c in spark.catalog.listColumns(name))
-        spark.sql(f"DROP TABLE {_q(name)}")
-        register_table(spark, name, path, fmt, partitioned)
+        partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+        removed = [stored[c] for c, change, _, _ in diffs if change == "removed"]
+        fields = [f for f in current.fields if f.name not in partitions] + removed
+        fields += [current[c] for c in partitions]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+        by = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partitions)})" if partitions else ""
+        with _ENTRIES:
+            spark.sql(f"DROP TABLE {_q(name)}")
+            spark.sql(f"CREATE TABLE {_q(name)} ({columns}) USING {fmt} {by} LOCATION {_sql_string(path)}")
+            if partitions:
+                spark.catalog.recoverPartitions(name)
     elif added:
         cols = ", ".join(f"`{c}` {typ}" for c, typ in added)
         spark.sql(f"ALTER TABLE {_q(name)} ADD COLUMNS ({cols})")

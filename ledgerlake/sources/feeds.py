@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from ledgerlake.functions.lineage import source_file
+from ledgerlake.sources.schema_check import feed_problems
 from ledgerlake.sources.storage import path_exists
 from ledgerlake.specs import FEED_SCHEMAS
 
@@ -23,10 +24,16 @@ def feed_path(source_dir: str, feed: str) -> str:
     return f"{source_dir.rstrip('/')}/{feed}.parquet"
 
 
+def _stop_on_problems(feed: str, df: DataFrame) -> None:
+    problems = feed_problems(feed, df, FEED_SCHEMAS[feed])
+    if problems:
+        raise FeedSchemaError(f"feed {feed} does not match its declaration: {problems}")
+
+
 def read_feed(spark: SparkSession, source_dir: str, feed: str, validate: bool = True) -> DataFrame:
     """Batch read of one feed, columns in declared order.
 
-    With ``validate`` the feed's schema (file footers only, no data scan) is checked against
+    With ``validate`` the schema of every file (footers only, no data scan) is checked against
     the declaration first and a mismatch stops the load.
     """
     df = spark.read.parquet(feed_path(source_dir, feed))
@@ -34,11 +41,7 @@ def read_feed(spark: SparkSession, source_dir: str, feed: str, validate: bool =
     if declared is None:
         return df
     if validate:
-        from ledgerlake.sources.schema_check import schema_problems
-
-        problems = schema_problems(feed, df.schema, declared)
-        if problems:
-            raise FeedSchemaError(f"feed {feed} does not match its declaration: {problems}")
+        _stop_on_problems(feed, df)
     return df.select(*declared.fieldNames())
 
 
@@ -62,11 +65,7 @@ def stream_feed(spark: SparkSession, source_dir: str, feed: str,
     schema = schema or FEED_SCHEMAS[feed]
     path = feed_path(source_dir, feed)
     if feed in FEED_SCHEMAS and path_exists(spark, path):
-        from ledgerlake.sources.schema_check import schema_problems
-
-        problems = schema_problems(feed, spark.read.parquet(path).schema, FEED_SCHEMAS[feed])
-        if problems:
-            raise FeedSchemaError(f"feed {feed} does not match its declaration: {problems}")
+        _stop_on_problems(feed, spark.read.parquet(path))
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

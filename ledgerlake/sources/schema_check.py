@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.parsing import DECIMAL_PATTERN, ISO_DATE_PATTERN
+from ledgerlake.sources.footers import file_schemas
 
 PROBLEM_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -44,17 +45,23 @@ def schema_problems(table: str, found: T.StructType, declared: T.StructType
     return out
 
 
+def feed_problems(table: str, feed: DataFrame, declared: T.StructType
+                  ) -> list[tuple[str, str, str, str | None, str | None]]:
+    """The distinct problems of all files of a feed."""
+    found = [p for schema in file_schemas(feed) for p in schema_problems(table, schema, declared)]
+    return list(dict.fromkeys(found))
+
+
 def schema_check(spark: SparkSession, feeds: dict[str, DataFrame],
                  declared: dict[str, T.StructType]) -> DataFrame:
     """One row per problem over several feeds; an empty result means all feeds conform."""
     rows = []
     for name, df in feeds.items():
-        rows.extend(schema_problems(name, df.schema, declared[name]))
+        rows.extend(feed_problems(name, df, declared[name]))
     return spark.createDataFrame(rows, PROBLEM_SCHEMA)
 
 
 _INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-_BOOLEAN_PATTERN = r"^(?i)(true|false)$"
 _TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$"
 
 # Candidate types from narrowest to widest; a text column takes the first type that every

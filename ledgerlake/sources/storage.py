@@ -1,8 +1,10 @@
 """Writing lakehouse tables.
 
-Every table write is a full overwrite of one folder, so a rerun after a failure gives the
-same table and never appends rows. A Parquet overwrite is not atomic and keeps no history:
-never overwrite a folder that the same job is reading.
+Every table write fills one folder completely, so a rerun after a failure gives the same table
+and never appends rows. By default each run writes to a new folder and the catalog entry moves
+there last: readers never see half a table, and jobs that run side by side don't disturb each
+other. With a root folder given, the table there is replaced in place instead, which is not
+atomic: don't read it meanwhile. Old folders stay until you remove them.
 """
 
 from __future__ import annotations
@@ -76,9 +78,15 @@ def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.Str
 def schema_differences(old: T.StructType, new: T.StructType
                        ) -> list[tuple[str, str, str | None, str | None]]:
     """(column, change, old_type, new_type) by name, case-sensitive: added, removed,
-    type_changed, and moved for a column at another position."""
-    old_pos = {f.name: (i, f.dataType.simpleString()) for i, f in enumerate(old.fields)}
-    new_pos = {f.name: (i, f.dataType.simpleString()) for i, f in enumerate(new.fields)}
+    type_changed, and moved for a column at another place among those that both have."""
+    def placed(schema: T.StructType, other: T.StructType) -> dict[str, tuple[int, str]]:
+        place, out = 0, {}
+        for f in schema.fields:
+            out[f.name] = place, f.dataType.simpleString()
+            place += f.name in other.names
+        return out
+
+    old_pos, new_pos = placed(old, new), placed(new, old)
     out: list[tuple[str, str, str | None, str | None]] = []
     for name, (i, typ) in new_pos.items():
         if name not in old_pos:
@@ -102,6 +110,14 @@ def storage_order(schema: T.StructType, partition_by: Sequence[str]) -> T.Struct
     return T.StructType(rest + parts)
 
 
+def refuse_schema_change(table: str, old: T.StructType | None, df: DataFrame,
+                         partition_by: Sequence[str] = ()) -> None:
+    """Raise ``SchemaChangeError`` if ``df`` stored as a table differs from the ``old`` schema."""
+    diffs = schema_differences(old, storage_order(df.schema, partition_by)) if old else []
+    if diffs:
+        raise SchemaChangeError(f"overwrite of {table} would change its schema: {diffs}")
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                       fmt: str = "parquet", allow_schema_change: bool = True) -> None:
     """Replace the whole table at ``path``, partitioned by ``partition_by``.
@@ -114,11 +130,7 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     """
     spark = df.sparkSession
     if not allow_schema_change:
-        old = stored_schema(spark, path, fmt)
-        if old is not None:
-            diffs = schema_differences(old, storage_order(df.schema, partition_by))
-            if diffs:
-                raise SchemaChangeError(f"overwrite of {path} would change its schema: {diffs}")
+        refuse_schema_change(path, stored_schema(spark, path, fmt), df, partition_by)
     out = df.hint("rebalance", *partition_by) if partition_by else df
     writer = out.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
@@ -148,4 +160,5 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     already reduced, such as alert lists.
     """
     (df.repartition(1).write.mode("overwrite").option("header", True)
-     .option("encoding", "UTF-8").csv(path))
+     .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))

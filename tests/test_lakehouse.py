@@ -196,16 +196,17 @@ def test_register_silver_accounts_refuses_a_table_registered_elsewhere(spark):
     spark.sql("DROP TABLE IF EXISTS silver_db.silver_accounts")
 
 
-def test_jobs_publish_their_tables_on_request(spark):
+def test_jobs_publish_their_tables_unless_told_not_to(spark):
     from ledgerlake import jobs
 
     root = tempfile.mkdtemp(prefix="lake-")
     spark.sql("DROP TABLE IF EXISTS silver_db.silver_loans")
-    pure = jobs.silver_loans(spark, SRC)
-    written = jobs.silver_loans(spark, SRC, publish=True, root=root)
+    pure = jobs.silver_loans(spark, SRC, publish=False)
+    assert not spark.catalog.tableExists("silver_db.silver_loans")
+    written = jobs.silver_loans(spark, SRC)
     assert_same_rows(written.collect(), pure.collect())
     assert spark.table("silver_db.silver_loans").count() == pure.count()
-    risk = jobs.loan_risk_scoring(spark, SRC, publish=True, root=root)
+    risk = jobs.loan_risk_scoring(spark, SRC, root=root)
     assert spark.table("gold_db.loan_risk_scoring").count() == risk.count() == pure.count()
     spark.sql("DROP TABLE IF EXISTS silver_db.silver_loans")
 
@@ -215,7 +216,7 @@ def test_alert_export_writes_one_csv_with_header(spark):
 
     root = tempfile.mkdtemp(prefix="lake-")
     rows = jobs.failed_payment_alerts(spark, SRC, threshold=1, export=True, root=root)
-    landing = jobs._landing_dir(spark, SRC, root)
+    landing = jobs._landing_dir(root, SRC)
     files = [f for f in os.listdir(landing) if f.endswith(".csv")]
     assert len(files) == 1
     with open(os.path.join(landing, files[0]), encoding="utf-8") as fh:
@@ -264,3 +265,46 @@ def test_stream_of_a_feed_with_a_missing_column_does_not_start(spark):
      .write.parquet(os.path.join(base, "loans.parquet")))
     with pytest.raises(FeedSchemaError):
         stream_feed(spark, base, "loans")
+
+
+def test_a_single_deviating_file_is_reported_and_stops_the_load(spark):
+    from ledgerlake import jobs
+    from ledgerlake.specs import FEED_SCHEMAS
+
+    base = tempfile.mkdtemp(prefix="feed-")
+    for feed in FEED_SCHEMAS:
+        spark.read.parquet(f"{SRC}/{feed}.parquet").write.parquet(f"{base}/{feed}.parquet")
+    assert jobs.bronze_schema_check(spark, base).count() == 0
+    (spark.read.parquet(f"{SRC}/loans.parquet").drop("interest_rate").coalesce(1)
+     .write.mode("append").parquet(f"{base}/loans.parquet"))
+    found = {(r.table_name, r.column_name, r.problem)
+             for r in jobs.bronze_schema_check(spark, base).collect()}
+    assert ("loans", "interest_rate", "missing") in found
+    with pytest.raises(FeedSchemaError):
+        jobs.silver_loans(spark, base)
+
+
+def test_writing_jobs_run_side_by_side(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from ledgerlake import jobs
+
+    work = [jobs.silver_accounts, jobs.silver_accounts_latest, jobs.register_silver_accounts,
+            jobs.catalog_discovery, jobs.tag_pii, jobs.silver_customers]
+    with ThreadPoolExecutor(len(work)) as pool:
+        running = [pool.submit(lambda j=job: j(spark, SRC).collect()) for job in work]
+        assert all(r.result() for r in running)
+    assert spark.table("silver_db.silver_customers").count() > 0
+
+
+def test_refresh_keeps_removed_columns_and_reports_mixed_types(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="refresh-"), "t")
+    spark.createDataFrame([(1, "a", 1.0)], "a int, b string, gone double").write.parquet(path)
+    register_table(spark, "mixed_db.t", path)
+    for n, kind in enumerate(("bigint", "int")):
+        spark.createDataFrame([(2, "b")], f"a {kind}, b string").coalesce(1).write.mode(
+            "append" if n else "overwrite").parquet(path)
+    diff = {(r.column_name, r.change) for r in refresh_schema(spark, "mixed_db.t", path).collect()}
+    assert diff == {("a", "type_changed"), ("gone", "removed")}
+    assert dict(spark.table("mixed_db.t").dtypes) == {"a": "bigint", "b": "string", "gone": "double"}
+    assert sorted(r.a for r in spark.table("mixed_db.t").collect()) == [2, 2]

@@ -4,6 +4,8 @@ on partitioning. Plans contain no Python evaluation and no cartesian product."""
 
 from __future__ import annotations
 
+from inspect import signature
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -80,7 +82,8 @@ def test_engine_plans_have_no_python_or_cartesian(spark):
                 jobs.duplicate_loan_fanout, jobs.orphan_payments, jobs.silver_loans_latest,
                 jobs.silver_transactions_content_dedup, jobs.infer_bronze_schema,
                 jobs.confusion_matrix, jobs.classification_report, jobs.alert_digest_batch):
-        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        rows_only = {"publish": False} if "publish" in signature(job).parameters else {}
+        plan = job(spark, data_dir("sf0.001"), **rows_only)._jdf.queryExecution().executedPlan().toString()
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                     "BroadcastNestedLoopJoin"):
             assert bad not in plan, (job.__name__, bad)

@@ -37,6 +37,6 @@ def test_matches_sql(spark, duck_small, job, sql):
 
 @pytest.mark.parametrize("job,sql", CASES[:11], ids=[c[0].__name__ for c in CASES[:11]])
 def test_odd_rows_match_sql(spark, duck_odd, job, sql):
-    actual = job(spark, data_dir("odd")).collect()
+    actual = job(spark, data_dir("odd"), publish=False).collect()
     expected = duck_odd.execute(sql).fetchall()
     assert_same_rows(actual, expected)
