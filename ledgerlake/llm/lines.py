@@ -166,14 +166,18 @@ def _shingle_column(text: Column, numbers: Column) -> Column:
     return chosen(text, numbers)
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs (later, earlier) of keys that share a rare shingle and may match by size, place and parity."""
+def _shared_places(sets: DataFrame) -> DataFrame:
+    """A row for each set and rare shingle of it that another set has among its rarest, too."""
     places = (sets.select("key", F.posexplode("rare").alias("place", "shingle"))
               .repartition("shingle"))
     shared = places.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    places = materialise(places.join(shared, "shingle").join(sets.select("key", "size", "parity", "first"), "key"),
-                         "rare-shingles")
-    a, b = places.alias("a"), places.alias("b")
+    return materialise(places.join(shared, "shingle").join(sets.select("key", "size", "parity", "first"), "key"),
+                       "rare-shingles")
+
+
+def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Pairs (later, earlier) of keys that share a rare shingle and may match by size, place and parity."""
+    a, b = later.alias("a"), earlier.alias("b")
     smaller = F.least("a.size", "b.size")
     larger = F.greatest("a.size", "b.size")
     rest = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
@@ -181,22 +185,15 @@ def _candidates(sets: DataFrame) -> DataFrame:
     overlap = F.ceil(SIMILARITY / (1 + SIMILARITY) * (F.col("a.size") + F.col("b.size")) - 1e-9)
     differ = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
     most = (1 - SIMILARITY) / (1 + SIMILARITY) * (F.col("a.size") + F.col("b.size")) + 1e-9
-    return a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("b.first") < F.col("a.first"))
-                  & (smaller >= SIMILARITY * larger - 1e-9) & (before + rest >= overlap)
-                  & (differ <= most)
-                  ).select(F.col("a.key").alias("later"), F.col("b.key").alias("earlier")).distinct()
+    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("b.first") < F.col("a.first"))
+                   & (smaller >= SIMILARITY * larger - 1e-9) & (before + rest >= overlap)
+                   & (differ <= most)
+                   ).select(F.col("a.key").alias("later"), F.col("b.key").alias("earlier")).distinct()
+    return materialise(pairs, "line-pairs")
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """(doc, lines): for each ``doc`` the numbers of its lines that match an earlier line.
-
-    ``docs`` has doc, which orders the documents and tells them apart, and text.
-    """
-    lines = materialise(_described(docs), "lines")
-    at = F.struct("doc", "line")
-    sets = materialise(lines.groupBy("key").agg(F.min(at).alias("first"), F.first("size").alias("size"), F.first("parity").alias("parity"),
-                                                F.first("rare").alias("rare")), "line-sets")
-    pairs = materialise(_candidates(sets), "line-pairs")
+def _matching(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """The keys of ``pairs`` whose whole set really matches that of an earlier line."""
     asked = pairs.select(F.explode(F.array("later", "earlier")).alias("key")).distinct().join(sets, "key")
     numbers = asked.groupBy("first.doc").agg(F.collect_list("first.line").alias("numbers"))
     full = (docs.join(numbers, "doc").select("doc", F.explode(_shingle_column(F.col("text"), F.col("numbers")))
@@ -204,10 +201,30 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     full = materialise(asked.select("key", "first").join(full, "first").select("key", "shingles")
                        .dropDuplicates(["key"]), "line-shingles")
     both = F.size(F.array_intersect("shingles", "others"))
-    near = (pairs.join(full.withColumnRenamed("key", "later"), "later")
-            .join(full.select(F.col("key").alias("earlier"), F.col("shingles").alias("others")), "earlier")
-            .where(both >= SIMILARITY * (F.size("shingles") + F.size("others") - both) - 1e-9)
-            .select(F.col("later").alias("key"), F.lit(True).alias("near")).distinct())
+    return materialise(
+        pairs.join(full.withColumnRenamed("key", "later"), "later")
+        .join(full.select(F.col("key").alias("earlier"), F.col("shingles").alias("others")), "earlier")
+        .where(both >= SIMILARITY * (F.size("shingles") + F.size("others") - both) - 1e-9)
+        .select(F.col("later").alias("key")).distinct(), "line-matches")
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """(doc, lines): for each ``doc`` the numbers of its lines that match an earlier line.
+
+    ``docs`` has doc, which orders the documents and tells them apart, and text. Lines are first
+    compared with the earliest one of each rare shingle. That settles most of a large group of
+    alike lines; only what it leaves open is compared with all other earlier lines.
+    """
+    lines = materialise(_described(docs), "lines")
+    at = F.struct("doc", "line")
+    sets = materialise(lines.groupBy("key").agg(
+        F.min(at).alias("first"), *(F.first(c).alias(c) for c in ("size", "parity", "rare"))), "line-sets")
+    places = _shared_places(sets)
+    heads = (places.groupBy("shingle").agg(F.min(F.struct("first", "key", "place", "size", "parity")).alias("head"))
+             .select("shingle", "head.*"))
+    settled = _matching(_candidates(places, heads), sets, docs)
+    others = _matching(_candidates(places.join(settled, "key", "left_anti"), places), sets, docs)
+    near = settled.unionByName(others).withColumn("near", F.lit(True))
     judged = sets.select("key", "first").join(near, "key", "left")
     return (lines.select("key", "doc", "line").join(judged, "key")
             .where(F.col("near") | (at != F.col("first")))
