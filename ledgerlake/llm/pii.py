@@ -8,6 +8,8 @@ holder of the key can reverse it. An e-mail address, which is no number, gets a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,15 @@ PATTERNS = {
     "social": _EDGE + r"(?<!-)[0-9]{3}-[0-9]{2}-[0-9]{4}(?!-?[A-Za-z0-9])",
     "phone": r"(?<![A-Za-z0-9])\+[1-9](?:[ .-]?[0-9]){7,14}" + _END
              + "|" + _EDGE + r"(?<!-)(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}(?!-?[A-Za-z0-9])",
-    "card": _EDGE + r"[0-9](?:[ -]?[0-9]){12,18}" + _END,
 }
+#: Groups of digits, 13 or more in all, up to where something else starts. Cards are looked for inside.
+PATTERNS["card"] = (_EDGE + r"(?=[0-9](?:[ -]?[0-9]){12})[0-9]++" + _END
+                    + r"(?:[ -](?!" + "|".join(PATTERNS.values()) + r")[0-9]++" + _END + ")*+")
 ANY = "|".join(PATTERNS.values())
 
+#: How cards are mostly written; these go before other ways to group the digits.
+USUAL_CARD = r"^[ -]?(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5})$"
+
 #: The calendar repeats after 400 years, which have 189 * 773 days.
 FIRST_DAY, DAY_FACTORS = "1800-01-01", (189, 773)
 DATE_FORMATS = {"-": "yyyy-MM-dd", "/": "MM/dd/yyyy"}
@@ -84,7 +91,48 @@ def _card(found: Column, key: Column) -> Column:
     body = _permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
     check = F.filter(F.array(*(F.lit(str(i)) for i in range(10))),
                      lambda c: F.call_function("luhn_check", F.concat(body, c)))[0]
-    return F.when(F.call_function("luhn_check", digits), _refilled(found, F.concat(body, check)))
+    return _refilled(found, F.concat(body, check))
+
+
+def _cards(found: Column, key: Column) -> Column:
+    """Replace the valid cards in a run of digit groups, which can have other numbers beside them."""
+    def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+        return F.get(F.transform(F.array(value), use), F.lit(0))
+
+    def in_groups(groups: Column) -> Column:
+        def joined(first: Column, n: Column) -> Column:
+            return F.array_join(F.slice(groups, first, n), "")
+
+        def valid(text: Column) -> Column:
+            return F.length(_digits(text)).between(13, 19) & F.call_function("luhn_check", _digits(text))
+
+        def longest(accept: Callable[[Column], Column]) -> Column:
+            """For each group, how many from there on are a card; 0 for none."""
+            return F.transform(F.sequence(F.lit(1), F.size(groups)), lambda i: F.coalesce(F.array_max(F.filter(
+                F.sequence(F.lit(1), F.least(F.lit(19), F.size(groups) - i + 1)),
+                lambda n: accept(joined(i, n)))), F.lit(0)))
+
+        def chosen(sizes: Column) -> Column:
+            """Cards from left to right, each with the first group after the one before."""
+            kind = "struct<next:int,cards:array<struct<after:int,first:int,n:int>>>"
+            return F.aggregate(
+                F.sequence(F.lit(1), F.size(groups)), F.struct(F.lit(1), F.array()).cast(kind),
+                lambda done, i: F.when((i < done["next"]) | (F.get(sizes, i - 1) == 0), done).otherwise(F.struct(
+                    (i + F.get(sizes, i - 1)).alias("next"),
+                    F.concat(done["cards"], F.array(F.struct(
+                        done["next"].alias("after"), i.alias("first"), F.get(sizes, i - 1).alias("n"))))
+                    .alias("cards")).cast(kind)))
+
+        def rewritten(done: Column) -> Column:
+            return F.concat(F.array_join(F.transform(done["cards"], lambda c: F.concat(
+                joined(c["after"], c["first"] - c["after"]), _card(joined(c["first"], c["n"]), key))), ""),
+                joined(done["next"], F.size(groups) - done["next"] + 1))
+
+        usual = longest(lambda text: text.rlike(USUAL_CARD) & valid(text))
+        return bound(bound(usual, lambda sizes: F.when(F.array_max(sizes) > 0, sizes).otherwise(longest(valid))),
+                     lambda sizes: bound(chosen(sizes), rewritten))
+
+    return bound(F.regexp_extract_all(found, F.lit("[ -]?[0-9]+"), F.lit(0)), in_groups)
 
 
 def _phone(found: Column, key: Column) -> Column:
@@ -143,7 +191,7 @@ def pseudonym(found: Column, key: Column) -> Column:
            .when(whole("date"), _date(found, key))
            .when(whole("social"), _social(found, key))
            .when(whole("phone"), _phone(found, key))
-           .when(whole("card"), _card(found, key)))
+           .when(whole("card"), _cards(found, key)))
     return F.coalesce(new, found)
 
 
