@@ -25,8 +25,8 @@ def _words(text: Column) -> Column:
 def with_anchors(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
     """For each column name in ``texts``, add the anchors of that text under the name it maps to.
 
-    Anchors are 32-bit numbers in the order of the text, repeats included. A text of fewer than
-    five words has one anchor for all of it; one without words has none.
+    Anchors are 32-bit numbers in the order of the text, repeats included. A text of which
+    no run is chosen, as of fewer than five words, has one anchor for all of it; one without words has none.
     """
     hashes = docs.select("*", *(F.transform(_words(F.col(t)), lambda w: F.xxhash64(w)).alias(f"{a}_words")
                                 for t, a in texts.items()))
@@ -37,11 +37,14 @@ def with_anchors(docs: DataFrame, texts: dict[str, str]) -> DataFrame:
 
         starts = F.filter(F.sequence(F.lit(1), F.size(words) - RUN + 1), edge_is_least)
         runs = F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, RUN)).bitwiseAND(0xFFFFFFFF))
-        return (F.when(F.size(words) >= RUN, runs)
-                .when(F.size(words) > 0, F.array(F.xxhash64(words).bitwiseAND(0xFFFFFFFF)))
-                .otherwise(F.array().cast("array<bigint>")))
+        return F.when(F.size(words) >= RUN, runs).otherwise(F.array().cast("array<bigint>"))
 
-    return hashes.select(*docs.columns, *(anchors(F.col(f"{a}_words")).alias(a) for a in texts.values()))
+    def or_whole(chosen: Column, words: Column) -> Column:
+        return F.when((F.size(chosen) == 0) & (F.size(words) > 0), F.array(
+            F.xxhash64(words).bitwiseAND(0xFFFFFFFF))).otherwise(chosen)
+
+    chosen = hashes.select("*", *(anchors(F.col(f"{a}_words")).alias(a) for a in texts.values()))
+    return chosen.select(*docs.columns, *(or_whole(F.col(a), F.col(f"{a}_words")).alias(a) for a in texts.values()))
 
 
 def likeness(left: Column, right: Column) -> Column:
