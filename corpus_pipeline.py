@@ -27,9 +27,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document of least doc_id in each near-duplicate component."""
-    found = simhash.near_duplicates(docs)
-    return found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(*docs.columns)
+    """Keep one document of least doc_id in each near-duplicate component."""
+    return simhash.one_of_near_duplicates(docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -165,15 +165,10 @@ def near_fingerprints(prints: DataFrame, most_bits: int) -> DataFrame:
             .mapInArrow(links, "a long, b long").distinct())
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4,
-                    carry: list[str] | None = None) -> DataFrame:
-    """Add ``fingerprint`` and ``component_id``, the least doc_id that a document is linked with.
-
-    Documents whose fingerprints differ in at most ``most_bits`` bits are linked, also through
-    others. ``carry`` names the columns to return, all by default. A null doc_id only counts where
-    a component has no other.
-    """
-    carried = F.struct(*(carry or without(docs, "fingerprint", "component_id"))).alias("doc")
+def _with_components(docs: DataFrame, carry: list[str], shingle: int, most_bits: int) -> DataFrame:
+    """(doc, id, fingerprint, root, component_id); ``root`` tells components apart, also those
+    without any doc_id."""
+    carried = F.struct(*carry).alias("doc")
     marked = materialise(docs.select(carried, F.col("doc_id").alias("id"),
                                      simhash_column(F.col("text"), shingle).alias("fingerprint")),
                          "fingerprints")
@@ -182,5 +177,27 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4,
     rooted = firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").withColumn(
         "root", F.coalesce("root", "fingerprint"))
     least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    components = rooted.join(least, "root").select("fingerprint", "component_id")
-    return marked.join(components, "fingerprint").select("doc.*", "fingerprint", "component_id")
+    components = rooted.join(least, "root").select("fingerprint", "root", "component_id")
+    return marked.join(components, "fingerprint")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4,
+                    carry: list[str] | None = None) -> DataFrame:
+    """Add ``fingerprint`` and ``component_id``, the least doc_id that a document is linked with.
+
+    Documents whose fingerprints differ in at most ``most_bits`` bits are linked, also through
+    others. ``carry`` names the columns to return, all by default. A null doc_id only counts where
+    a component has no other.
+    """
+    carry = carry or without(docs, "fingerprint", "component_id")
+    return _with_components(docs, carry, shingle, most_bits).select("doc.*", "fingerprint", "component_id")
+
+
+def one_of_near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
+    """One row of each component: of those with its least doc_id, the first by all columns in turn.
+
+    Where a component has no doc_id, that is the first of all its rows.
+    """
+    found = _with_components(docs, docs.columns, shingle, most_bits)
+    return (found.where(F.col("id").eqNullSafe(F.col("component_id")))
+            .groupBy("root").agg(F.min("doc").alias("doc")).select("doc.*"))

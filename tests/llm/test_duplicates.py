@@ -7,6 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlake.llm import lines, simhash
 from ledgerlake.llm.components import connected_components
 from tests.llm.conftest import ODD, prose
@@ -83,6 +84,14 @@ def test_near_duplicate_documents_share_a_component(make_docs):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_component_stays(spark, make_docs):
+    texts = [prose(300, 1)] * 5 + [prose(300, 2)] * 3 + [prose(300, 3)] * 2
+    docs = make_docs(texts, [7, 7, 7, 9, None, None, None, None, None, None])
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted(
+        [(7, texts[0]), (0, texts[5]), (0, texts[8])])
+
+
 def plainly_removed(texts: dict[int, str | None]) -> dict[int, str | None]:
     word, seen, kept = lines._hashed_words(), [], {}
     for i, text in sorted(texts.items()):
