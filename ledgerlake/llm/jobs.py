@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import (credentials, language_model, lines, packing, pii, quality, simhash, syncmers,
-                            unigram, warc)
+from ledgerlake.llm import (credentials, language_model, lines, minhash, packing, pii, quality, simhash,
+                            syncmers, unigram, warc)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -101,3 +101,9 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
     docs = docs.select("doc_id", "text", F.coalesce(part == 2, F.lit(False)).alias("held_out"))
     return language_model.score(docs, "held_out", carry=["doc_id", "held_out"]).select("doc_id", "held_out", "lm.*")
+
+
+def shingle_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its near-duplicate component by two-word shingles, and whether it is kept."""
+    docs = _table(spark, source_dir, "documents")
+    return minhash.near_duplicates(docs, shingle=2, percent=80, carry=["doc_id"])
