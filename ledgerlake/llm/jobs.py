@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import (credentials, language_model, lines, minhash, packing, pii, quality, simhash,
-                            syncmers, unigram, warc)
+from ledgerlake.llm import (credentials, language_model, lines, minhash, packing, pii, quality, search,
+                            simhash, syncmers, unigram, warc)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -107,3 +107,9 @@ def shingle_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with its near-duplicate component by two-word shingles, and whether it is kept."""
     docs = _table(spark, source_dir, "documents")
     return minhash.near_duplicates(docs, shingle=2, percent=80, carry=["doc_id"])
+
+
+def benchmark_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item, to find out what a corpus gives away."""
+    items = _table(spark, source_dir, "benchmark").select("item_id", "text")
+    return search.ranked_documents(_table(spark, source_dir, "documents"), items, most=20)
