@@ -26,6 +26,8 @@ BANDS, ROWS = 32, 4
 PLACES = BANDS * ROWS
 #: Hashes that a sketch works on at a time.
 BLOCK = 1 << 14
+#: Sets are compared with each other in parts of about so many shingles; a set counts as LEAST_WEIGHT or more.
+PART, LEAST_WEIGHT = 100_000, 250
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -134,39 +136,87 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(own, "a").join(other, "b").where(100 * shared >= percent * union).select("a", "b")
 
 
-def _near(a: str, b: str, percent: int) -> F.Column:
-    """Whether sets of these sizes can be similar enough."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def _linked(sets: list[np.ndarray], roots: list[bytes], percent: int) -> Iterator[tuple[int, int]]:
+    """Pairs of similar sets that connect what different roots have kept apart so far."""
+    size = np.array([len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = np.cumsum(times > 1) - 1  # only shingles that several sets have matter
+    row, column = np.repeat(np.arange(len(sets)), size)[times[column] > 1], common[column[times[column] > 1]]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for first in range(0, int(common[-1]) + 1, 4096):
+        low, high = np.searchsorted(column, [first, first + 4096])
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[row[low:high], column[low:high] - first] = 1
+        shared += has @ has.T
+    number, shared = np.unique(np.array(roots, object), return_inverse=True)[1], shared.astype(np.int64)
+    similar = 100 * shared >= percent * (size[:, None] + size - shared)
+    for i, j in np.argwhere(np.triu(similar & (number[:, None] != number))).tolist():
+        if number[i] != number[j]:
+            number[number == number[j]] = number[i]
+            yield i, j
+
+
+def _links_within(pools: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between similar sets of each part of a pool. Rows: (pool, part, same, root, shingles)."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found() -> pa.RecordBatch:
+            ends = [(names[i], names[j]) for i, j in _linked(sets, roots, percent)]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([e[k] for e in ends], pa.binary()) for k in range(2)], names=["a", "b"])
+
+        own, names, roots, sets = None, [], [], []
+        for batch in batches:
+            shingles = batch.column(4)
+            values, ends = shingles.flatten().to_numpy(), np.cumsum(shingles.value_lengths().to_numpy())
+            keys = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
+            for key, name, root, part in zip(keys, batch.column(2).to_pylist(), batch.column(3).to_pylist(),
+                                             np.split(values, ends[:-1])):
+                if key != own:
+                    if sets:
+                        yield found()
+                    own, names, roots, sets = key, [], [], []
+                names.append(name)
+                roots.append(root)
+                sets.append(part.copy())
+        if sets:
+            yield found()
+
+    sorted_ = pools.repartition("pool", "part").sortWithinPartitions("pool", "part")
+    return sorted_.mapInArrow(compare, "a binary, b binary")
 
 
 def _links(docs: DataFrame, sets: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar sets of ``sets`` (same, n, keys, source).
 
-    Each key's least set is compared with the key's other sets first. That connects most of what
-    belongs together, so only sets of one key that are still apart are compared with each other.
+    Keys with the same least set form a pool. Its sets are compared with that one first, which connects
+    most of what belongs together. In pools that are still apart all sets are compared, in parts of a
+    bounded size, of which each pair has a task of its own.
     """
     keyed = sets.select(F.explode("keys").alias("key"), "same", "n")
     firsts = keyed.groupBy("key").agg(F.min(F.struct("same", "n")).alias("first"), F.count("*").alias("sets"))
     firsts = materialise(firsts.where("sets > 1").select("key", "first"), "first-sets")
-    keyed = materialise(keyed.join(firsts, "key"), "keyed-sets")
-    wanted = keyed.select("same").distinct().join(sets.select("same", "source"), "same")
+    pools = materialise(keyed.join(firsts, "key").select("first", "same", "n").distinct(), "pools")
+    wanted = pools.select("same").distinct().join(sets.select("same", "source"), "same")
     full = materialise(_full_sets(docs, materialise(wanted, "wanted-sets"), shingle), "full-sets")
-    pairs = (keyed.where((F.col("first.same") != F.col("same")) & _near("first.n", "n", percent))
-             .select(F.col("first.same").alias("a"), F.col("same").alias("b")).distinct())
+    near = 100 * F.least("first.n", "n") >= percent * F.greatest("first.n", "n")
+    pairs = pools.where((F.col("first.same") != F.col("same")) & near).select(
+        F.col("first.same").alias("a"), F.col("same").alias("b"))
     links = materialise(_similar(materialise(pairs, "pairs"), full, percent), "links")
-    roots = connected_components(links)
-    rooted = (keyed.join(roots, F.col("same") == F.col("node"), "left")
-              .select("key", "same", "n", F.coalesce("root", "same").alias("root")))
-    apart = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-    apart = materialise(apart.where("low <> high").select("key"), "keys-apart")
-    rooted = materialise(rooted.join(apart, "key"), "sets-apart")
-    other = rooted.select("key", *(F.col(c).alias(f"other_{c}") for c in ("same", "n", "root")))
-    rest = (rooted.join(other, "key")
-            .where((F.col("root") < F.col("other_root")) & _near("n", "other_n", percent))
-            .select(F.col("same").alias("a"), F.col("other_same").alias("b")).distinct().join(
-                pairs.select(F.col("a").alias("x"), F.col("b").alias("y")),
-                (F.least("a", "b") == F.col("x")) & (F.greatest("a", "b") == F.col("y")), "left_anti"))
-    return links.unionByName(_similar(materialise(rest, "pairs"), full, percent))
+    rooted = pools.join(connected_components(links), F.col("same") == F.col("node"), "left").select(
+        F.col("first.same").alias("pool"), "same", "n", F.coalesce("root", "same").alias("root"))
+    size = F.ceil(F.sum(F.greatest("n", F.lit(LEAST_WEIGHT))) / PART).cast("int")
+    apart = rooted.groupBy("pool").agg(F.min("root").alias("low"), F.max("root").alias("high"), size.alias("parts"))
+    apart = materialise(apart.where("low <> high").select("pool", "parts"), "pools-apart")
+    members = materialise(rooted.join(apart, "pool").select("pool", "parts", "same", "root"), "sets-apart")
+    own = F.pmod(F.xxhash64("same"), F.col("parts")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
+    members = members.join(full, "same").select("pool", own.alias("own"), other, "same", "root", "shingles")
+    members = members.select("pool", F.struct(F.least("own", "other"), F.greatest("own", "other")).alias("part"),
+                             "same", "root", "shingles")
+    return links.unionByName(_links_within(members, percent))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80,

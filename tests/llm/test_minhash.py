@@ -31,13 +31,14 @@ def edited(text: str, share: float, rng: random.Random) -> str:
     return " ".join("x%d" % rng.randrange(10**6) if rng.random() < share else w for w in text.split())
 
 
-@pytest.mark.parametrize("k", [2, 5])
-def test_components_equal_those_of_all_pairs(spark, make_docs, k):
+@pytest.mark.parametrize("k, part", [(2, 100_000), (5, 1000)])
+def test_components_equal_those_of_all_pairs(spark, make_docs, monkeypatch, k, part):
+    monkeypatch.setattr(minhash, "PART", part)
     rng = random.Random(k)
     texts = list(ODD) + ["One  TWO\nthree", "one two three", "one two four", "ONE"]
     for seed in range(6):
         base = prose(120, seed)
-        texts += [base] * 3 + [edited(base, share, rng) for share in (0.01, 0.02, 0.04, 0.06) for _ in range(6)]
+        texts += [base] * 3 + [edited(base, share, rng) for share in (0.01, 0.03, 0.05, 0.08) for _ in range(6)]
     rng.shuffle(texts)
     ids = rng.sample(range(-500, 5000), len(texts))
     found = {r.doc_id: r for r in minhash.near_duplicates(make_docs(texts, ids), k).collect()}
