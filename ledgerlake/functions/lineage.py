@@ -35,6 +35,12 @@ def source_file() -> Column:
     return F.col("_metadata.file_path")
 
 
+def landing_date(file_name: Column | str) -> Column:
+    """The date after ``ingest_date=`` in a landing file's name; NULL where that is no real date."""
+    return F.try_to_date(F.nullif(F.regexp_extract(
+        as_column(file_name), r"ingest_date=(\d{4}-\d{2}-\d{2})(?!\d)", 1), F.lit("")), "yyyy-MM-dd")
+
+
 def row_hash(cols: Sequence[Column | str], encoding: str = "pipe") -> Column:
     """Lower-case hex SHA-256 fingerprint of a row's values.
 

@@ -10,6 +10,7 @@ results are repeatable; a scheduler passes the real run time.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -356,6 +357,19 @@ def lakehouse_refresh(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_
     return lakehouse.lakehouse_refresh(spark, source_dir, root, run_ts)
 
 
+def lakehouse_restore(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                      cutoff: str = "2025-06-30") -> DataFrame:
+    """Undo the last of two refreshes; each table's row count after that refresh and after the undo."""
+    return lakehouse.lakehouse_restore(spark, source_dir, run_ts, cutoff)
+
+
+def lakehouse_expiry(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                     cutoffs: Sequence[str] = ("2024-12-31", "2025-06-30"), keep: int = 2) -> DataFrame:
+    """Remove all but the newest states of each table after several refreshes; every state with its
+    row count and whether it is kept."""
+    return lakehouse.lakehouse_expiry(spark, source_dir, run_ts, cutoffs, keep)
+
+
 def register_silver_accounts(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
                              root: str | None = None) -> DataFrame:
     """Write and register silver accounts; rows per registered (year, month) partition."""

@@ -8,25 +8,34 @@ Layout under a root folder: ``silver/<entity>`` (partitioned Parquet), ``gold/<t
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.functions.lineage import RunTs
+from ledgerlake.functions.lineage import RunTs, landing_date
+from ledgerlake.operators.cleaning import clean_entity
 from ledgerlake.plans import gold
 from ledgerlake.plans.silver import SILVER_DB, publish_silver, silver, silver_path
 from ledgerlake.sources.catalog import (
     discover_tables,
-    point_table,
     qualified,
     refresh_schema,
     register_table,
     registered_schema,
     table_location,
 )
-from ledgerlake.sources.feeds import feed_path
+from ledgerlake.sources.feeds import feed_path, read_feed
+from ledgerlake.sources.states import (
+    expire_states,
+    publish_state,
+    table_states,
+    undo_refresh,
+    write_state,
+)
 from ledgerlake.sources.storage import (
     new_version_root,
     schema_differences,
@@ -44,14 +53,19 @@ def gold_path(root: str, table: str) -> str:
     return f"{root}/gold/{table}"
 
 
-def publish_gold(df: DataFrame, table: str, root: str | None = None) -> DataFrame:
-    """Write gold table ``table``, point its catalog entry there and return it read back.
+def publish_gold(df: DataFrame, table: str, root: str | None = None, database: str = GOLD_DB) -> DataFrame:
+    """Write gold table ``table``, let its catalog entry show it and return it read back.
 
-    Without ``root`` it goes to a new folder; with it, the folder below ``root`` is replaced."""
-    path = gold_path(root or new_version_root(df.sparkSession), table)
-    df.write.mode("overwrite").parquet(path)
-    point_table(df.sparkSession, f"{GOLD_DB}.{table}", path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    Without ``root`` it goes to a new folder; with it, the folder below ``root`` is replaced, and
+    readers of the table may see it half written."""
+    spark, name = df.sparkSession, f"{database}.{table}"
+    path = gold_path(root or new_version_root(spark), table)
+    if root is None:
+        write_state(df, name, path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+        publish_state(df, name, path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def silver_table_name(entity: str) -> str:
@@ -70,27 +84,85 @@ def _count(df: DataFrame, name: str) -> DataFrame:
         F.lit(name).alias("table_name"), "row_count")
 
 
-def lakehouse_refresh(spark: SparkSession, source_dir: str, root: str | None, run_ts: RunTs) -> DataFrame:
-    """Refresh all five silver tables, then both gold tables from the written silver, with
-    one run time. Output: table_name and row_count of each written table.
+def _landed_by(df: DataFrame, cutoff: str | None) -> DataFrame:
+    """Rows of landing files dated up to and including ``cutoff``; all rows without one."""
+    return df if cutoff is None else df.where(landing_date("src_file") <= F.lit(cutoff).cast("date"))
+
+
+def refresh_tables(spark: SparkSession, source_dir: str, root: str | None, run_ts: RunTs,
+                   cutoff: str | None = None, lake: str = "") -> dict[str, DataFrame]:
+    """Write all five silver tables, then both gold tables from them, with one run time.
 
-    Every silver table is written and registered before gold starts; gold reads the folders
-    just written (by path, so a registration elsewhere that is kept unchanged cannot feed
-    it older files), with only the columns it needs reaching the scans.
+    Returns the written tables by name. Every silver table is written and registered before gold
+    starts; gold reads the folders just written, with only the columns it needs reaching the scans.
+    ``cutoff`` leaves out files that landed later. ``lake`` is put before the databases' names, for a
+    lakehouse beside the usual one.
     """
     written = {}
     for entity in SILVER_ORDER:
         spec = SPECS[entity]
-        written[entity] = publish_silver(silver(spark, source_dir, entity, run_ts), spec, root)
-    c360 = publish_gold(
-        gold.customer_360(written["customers"], written["loans"], written["loan_payments"],
-                          written["accounts"], written["transactions"]), "customer_360", root)
-    risk = publish_gold(
-        gold.loan_risk_scoring(written["loans"], written["loan_payments"], written["accounts"]),
-        "loan_risk_scoring", root)
-    counts = [_count(written[e], SPECS[e].silver_table) for e in SILVER_ORDER]
-    counts += [_count(c360, "customer_360"), _count(risk, "loan_risk_scoring")]
-    return reduce(DataFrame.unionByName, counts)
+        rows = clean_entity(_landed_by(read_feed(spark, source_dir, spec.feed), cutoff), spec, run_ts)
+        written[spec.silver_table] = publish_silver(rows, spec, root, database=lake + SILVER_DB)
+    customers, accounts, loans, payments, txns = written.values()
+    gold_tables = {"customer_360": gold.customer_360(customers, loans, payments, accounts, txns),
+                   "loan_risk_scoring": gold.loan_risk_scoring(loans, payments, accounts)}
+    for name, rows in gold_tables.items():
+        written[name] = publish_gold(rows, name, root, lake + GOLD_DB)
+    return written
+
+
+def _counts(tables: dict[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [_count(df, name) for name, df in tables.items()])
+
+
+def lakehouse_refresh(spark: SparkSession, source_dir: str, root: str | None, run_ts: RunTs) -> DataFrame:
+    """Refresh all silver and gold tables. Output: table_name and row_count of each written table."""
+    return _counts(refresh_tables(spark, source_dir, root, run_ts))
+
+
+def lake_tables(lake: str = "") -> dict[str, str]:
+    """Catalog names of the tables of a lakehouse by their plain names."""
+    silver_names = {SPECS[e].silver_table: f"{lake}{SILVER_DB}.{SPECS[e].silver_table}" for e in SILVER_ORDER}
+    return silver_names | {t: f"{lake}{GOLD_DB}.{t}" for t in ("customer_360", "loan_risk_scoring")}
+
+
+def _new_lake() -> str:
+    return f"lake_{uuid.uuid4().hex}_"
+
+
+def lakehouse_restore(spark: SparkSession, source_dir: str, run_ts: RunTs, cutoff: str) -> DataFrame:
+    """Refresh a lakehouse of its own with the files landed up to ``cutoff``, then with all files, and
+    undo the second refresh: every table shows its state before it again.
+
+    Output: table_name, refreshed_rows after the second refresh and restored_rows after the undo.
+    """
+    lake = _new_lake()
+    refresh_tables(spark, source_dir, None, run_ts, cutoff, lake)
+    refreshed = _counts(refresh_tables(spark, source_dir, None, run_ts, lake=lake))
+    for name in lake_tables(lake).values():
+        undo_refresh(spark, name)
+    restored = _counts({table: spark.table(name) for table, name in lake_tables(lake).items()})
+    return (refreshed.withColumnRenamed("row_count", "refreshed_rows")
+            .join(restored.withColumnRenamed("row_count", "restored_rows"), "table_name"))
+
+
+STATE_SCHEMA = "table_name string, state_no int, row_count bigint, is_kept boolean"
+
+
+def lakehouse_expiry(spark: SparkSession, source_dir: str, run_ts: RunTs, cutoffs: Sequence[str],
+                     keep: int) -> DataFrame:
+    """Refresh a lakehouse of its own once per cutoff and once with all files, then let all but the
+    newest ``keep`` states of each table expire. Output: every state with its row count and whether it
+    is kept. Nobody else reads these tables, so expired data is deleted at once."""
+    lake, counts = _new_lake(), []
+    for cutoff in [*sorted(cutoffs), None]:
+        counts.append(_counts(refresh_tables(spark, source_dir, None, run_ts, cutoff, lake)).collect())
+    for name in lake_tables(lake).values():
+        expire_states(spark, name, keep, longest_read=0)
+    kept = {table: len(table_states(spark, name)) for table, name in lake_tables(lake).items()}
+    rows = [(r["table_name"], no, r["row_count"], no > len(counts) - kept[r["table_name"]])
+            for no, refresh in enumerate(counts, 1) for r in refresh]
+    return spark.createDataFrame(rows, STATE_SCHEMA)
 
 
 def register_silver_accounts(spark: SparkSession, source_dir: str, root: str,

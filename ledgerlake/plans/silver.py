@@ -18,7 +18,6 @@ from ledgerlake.operators.cleaning import (
     with_pii_tags,
 )
 from ledgerlake.sources.catalog import (
-    point_table,
     qualified,
     register_table,
     registered_schema,
@@ -33,6 +32,7 @@ from ledgerlake.sources.storage import (
     write_parquet,
     write_partitioned,
 )
+from ledgerlake.sources.states import write_state
 from ledgerlake.specs import FEED_SCHEMAS, SPECS, STANDALONE_ACCOUNTS_SCHEMA, EntitySpec
 
 SILVER_DB = "silver_db"
@@ -77,36 +77,29 @@ def silver_path(root: str, spec: EntitySpec) -> str:
 
 
 def publish_silver(df: DataFrame, spec: EntitySpec, root: str | None = None,
-                   register: bool = True) -> DataFrame:
+                   register: bool = True, database: str = SILVER_DB) -> DataFrame:
     """Replace the silver table of ``spec`` with ``df`` and return it read back.
 
-    Without ``root`` the rows go to a new folder, and the catalog entry moves there once all
-    are written. With ``root`` the folder below it is replaced, and an entry that points
-    elsewhere stays. Customers and accounts refuse an overwrite that changes the stored schema;
-    loans, payments and transactions may replace it. PII columns are tagged in the metadata.
+    Without ``root`` the rows go to a new folder and become the table's current state once all are
+    written. With ``root`` the folder below it is replaced, and an entry that points elsewhere stays.
+    Customers and accounts refuse an overwrite that changes the stored schema; loans, payments and
+    transactions may replace it. PII columns are tagged in the metadata.
     """
     spark = df.sparkSession
-    name = f"{SILVER_DB}.{spec.silver_table}"
+    name = f"{database}.{spec.silver_table}"
     out = with_pii_tags(df, spec.pii) if spec.pii else df
     if root is None:
         if not spec.schema_change_allowed:
             refuse_schema_change(name, registered_schema(spark, name), out, spec.partition_by)
         path = silver_path(new_version_root(spark), spec)
-        write_partitioned(out, path, spec.partition_by)
-        if register:
-            point_table(spark, name, path, partitioned=bool(spec.partition_by))
+        write_state(out, name, path, spec.partition_by, register)
         return read_table(spark, path, out.schema, spec.partition_by)
     path = silver_path(root, spec)
     write_partitioned(out, path, spec.partition_by,
                       allow_schema_change=spec.schema_change_allowed)
-    created = register and register_table(spark, name, path, "parquet",
-                                           partitioned=bool(spec.partition_by))
-    if not created and spark.catalog.tableExists(name) and (
+    if register and not register_table(spark, name, path) and (
             table_location(spark, name) == qualified(spark, path)):
-        # The files under a registered table changed: make the catalog see the new ones.
-        if spec.partition_by:
-            spark.catalog.recoverPartitions(name)
-        spark.catalog.refreshTable(name)
+        spark.catalog.refreshTable(name)  # its files changed
     return read_table(spark, path, out.schema, spec.partition_by)
 
 

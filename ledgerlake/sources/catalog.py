@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ledgerlake.sources.footers import merged_schema
+from ledgerlake.sources.footers import MIXED, merged_schema
 from ledgerlake.sources.storage import schema_differences
 
 #: Changing an entry takes several statements; jobs that share a session take turns.
-_ENTRIES = RLock()
+ENTRIES = RLock()
 
 COLUMN_SCHEMA = T.StructType([
     T.StructField("database", T.StringType()),
@@ -31,11 +31,11 @@ CHANGE_SCHEMA = T.StructType([
 ])
 
 
-def _q(name: str) -> str:
+def quoted(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
-def _sql_string(text: str) -> str:
+def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -44,39 +44,46 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def _folder_session(spark: SparkSession) -> SparkSession:
+    """A session on the same catalog whose new tables find their partitions by folder."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.hive.manageFilesourcePartitions", "false")
+    return session
+
+
+def declare_entry(spark: SparkSession, name: str, path: str, schema: T.StructType,
+                  partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
+    """A catalog entry with exactly these columns, whatever the files hold.
+
+    Partitions are found by their folders whenever the table is read, not listed in the catalog: such an
+    entry shows all rows from the start, and needs no upkeep as folders come and go.
+    """
+    columns = ", ".join(f"{quoted(f.name)} {f.dataType.simpleString()}"
+                        + (" COMMENT 'personal data'" if f.metadata.get("pii") else "") for f in schema.fields)
+    by = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+    _folder_session(spark).sql(
+        f"CREATE TABLE {quoted(name)} ({columns}) USING {fmt} {by} LOCATION {sql_string(path)}")
+
+
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    partitioned: bool = False) -> bool:
-    """Register existing data at ``path`` as table ``name`` (``db.table``).
+    """Register existing data at ``path`` as table ``name`` (``db.table``), all partitions included.
 
     Creates the database if missing. Does nothing if the table already exists; returns
-    whether it was created. A partitioned table has its partition folders recovered so
-    every partition is visible.
+    whether it was created. Partition folders are found with or without ``partitioned``.
     """
-    with _ENTRIES:
+    with ENTRIES:
         if "." in name:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(name.split('.')[0])}")
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name.split('.')[0])}")
         if spark.catalog.tableExists(name):
             return False
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {_q(name)} USING {fmt} LOCATION {_sql_string(path)}")
-        if partitioned:
-            spark.catalog.recoverPartitions(name)
+        _folder_session(spark).sql(f"CREATE TABLE {quoted(name)} USING {fmt} LOCATION {sql_string(path)}")
         return True
 
 
-def point_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> None:
-    """Make table ``name`` stand for the finished Parquet folder ``path`` from now on.
-
-    The folder it stood for stays, since running queries may still read it.
-    """
-    with _ENTRIES:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(name.split('.')[0])}")
-        spark.sql(f"DROP TABLE IF EXISTS {_q(name)}")
-        register_table(spark, name, path, partitioned=partitioned)
-
-
 def registered_schema(spark: SparkSession, name: str) -> T.StructType | None:
     """Schema of a registered table, or None where there is no such table."""
-    with _ENTRIES:
+    with ENTRIES:
         return spark.table(name).schema if spark.catalog.tableExists(name) else None
 
 
@@ -90,7 +97,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def table_location(spark: SparkSession, name: str) -> str | None:
     """Storage location of a registered table, or None for a table without one."""
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_q(name)}").collect():
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {quoted(name)}").collect():
         if row[0] == "Location":
             return row[1].rstrip("/")
     return None
@@ -113,7 +120,7 @@ def discover_tables(spark: SparkSession, targets: Iterable[tuple[str, str, str,
     rows = []
     for db, table, path, partitioned in targets:
         name = f"{db}.{table}"
-        with _ENTRIES:
+        with ENTRIES:
             register_table(spark, name, path, fmt, partitioned)
             rows.extend(table_columns(spark, name))
     return spark.createDataFrame(rows, COLUMN_SCHEMA)
@@ -126,28 +133,25 @@ def refresh_schema(spark: SparkSession, name: str, path: str, fmt: str = "parque
     entry; a type change re-registers the table over the same folder (the table is external,
     so no data is touched); removed columns are reported and stay in the entry, where they
     read as NULL. Files that disagree on a column's type count as a change to the type that
-    holds both. Output: table_name, column_name, change, old_type, new_type; empty when
+    holds both; where Spark can't read them as one type, that is reported as a change to string and
+    the entry stays as it is, since a new one could not be read. Output: table_name, column_name, change, old_type, new_type; empty when
     nothing changed.
     """
     stored = spark.table(name).schema
     current = merged_schema(spark, path) if fmt == "parquet" else spark.read.format(fmt).load(path).schema
     diffs = [d for d in schema_differences(stored, current) if d[1] != "moved"]
     table = name.split(".")[-1]
-    added = [(c, new) for c, change, _, new in diffs if change == "added"]
-    changed = any(change == "type_changed" for _, change, _, _ in diffs)
-    if changed:
+    added = [(c, new) for c, change, _, new in diffs if change == "added" and not current[c].metadata.get(MIXED)]
+    changed = [c for c, change, _, _ in diffs if change == "type_changed"]
+    if changed and not any(current[c].metadata.get(MIXED) for c in changed):
         partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
         removed = [stored[c] for c, change, _, _ in diffs if change == "removed"]
         fields = [f for f in current.fields if f.name not in partitions] + removed
-        fields += [current[c] for c in partitions]
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
-        by = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partitions)})" if partitions else ""
-        with _ENTRIES:
-            spark.sql(f"DROP TABLE {_q(name)}")
-            spark.sql(f"CREATE TABLE {_q(name)} ({columns}) USING {fmt} {by} LOCATION {_sql_string(path)}")
-            if partitions:
-                spark.catalog.recoverPartitions(name)
+        schema = T.StructType(fields + [current[c] for c in partitions])
+        with ENTRIES:
+            spark.sql(f"DROP TABLE {quoted(name)}")
+            declare_entry(spark, name, path, schema, partitions, fmt)
     elif added:
         cols = ", ".join(f"`{c}` {typ}" for c, typ in added)
-        spark.sql(f"ALTER TABLE {_q(name)} ADD COLUMNS ({cols})")
+        spark.sql(f"ALTER TABLE {quoted(name)} ADD COLUMNS ({cols})")
     return spark.createDataFrame([(table, *d) for d in diffs], CHANGE_SCHEMA)

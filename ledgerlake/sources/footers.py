@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
+#: Metadata key of columns that no single type can read.
+MIXED = "mixed"
 #: Footers read by one task.
 FILES_PER_TASK = 200
 #: Storage schemes that Arrow knows under another name.
@@ -54,15 +56,20 @@ def file_schemas(df: DataFrame) -> list[T.StructType]:
 def merged_schema(spark: SparkSession, path: str) -> T.StructType:
     """All columns of the files under ``path``, partition columns last.
 
-    A column that files hold in different types gets the wider number type, else string.
+    A column that files hold in different types gets the wider number type. Where there is none, Spark
+    can't read the files as one table; the column is then marked MIXED and called a string.
     """
     df = spark.read.parquet(path)
     merged: dict[str, T.DataType] = {}
+    mixed = set()
     for schema in file_schemas(df):
         for f in schema.fields:
             known = merged.setdefault(f.name, f.dataType)
             if known != f.dataType:
                 pair = frozenset({known.simpleString(), f.dataType.simpleString()})
-                merged[f.name] = _WIDER.get(pair, T.StringType())
+                merged[f.name] = _WIDER.get(pair, known if f.name in mixed else T.StringType())
+                if pair not in _WIDER:
+                    mixed.add(f.name)
     rest = [f for f in df.schema.fields if f.name not in merged]
-    return T.StructType([T.StructField(n, t) for n, t in merged.items()] + rest)
+    return T.StructType([T.StructField(n, T.StringType() if n in mixed else t, metadata={MIXED: n in mixed})
+                         for n, t in merged.items()] + rest)

@@ -2,9 +2,9 @@
 
 Every table write fills one folder completely, so a rerun after a failure gives the same table
 and never appends rows. By default each run writes to a new folder and the catalog entry moves
-there last: readers never see half a table, and jobs that run side by side don't disturb each
-other. With a root folder given, the table there is replaced in place instead, which is not
-atomic: don't read it meanwhile. Old folders stay until you remove them.
+there last (see ``states``): readers never see half a table, and jobs that run side by side don't
+disturb each other. With a root folder given, the table there is replaced in place instead, which
+is not atomic: don't read it meanwhile.
 """
 
 from __future__ import annotations
@@ -65,6 +65,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all files in it. Callers pass only folders that they made in this run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType | None:
     """Schema of the table stored at ``path`` (from file footers), or None if absent.
 
