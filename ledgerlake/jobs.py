@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.lineage import DEFAULT_RUN_TS, RunTs
 from ledgerlake.operators import ml, rollups
-from ledgerlake.plans import alerts, audits, gold, lakehouse, models, training
+from ledgerlake.plans import alerts, audits, gold, lakehouse, lending, models, monitoring, training
 from ledgerlake.plans import silver as silver_plan
 from ledgerlake.plans.silver import publish_silver, silver
 from ledgerlake.sources import schema_check
 from ledgerlake.sources.feeds import feed_path, read_feed, stream_feed
+from ledgerlake.sources.states import publish_state
 from ledgerlake.sources.storage import lakehouse_root, new_version_root, write_parquet
 from ledgerlake.specs import ALERT_FILES_SCHEMA, FEED_SCHEMAS, SPECS
 from ledgerlake.streaming import alerts as stream_alerts
@@ -158,6 +159,57 @@ def loan_risk_scoring(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_
     return lakehouse.publish_gold(df, "loan_risk_scoring", root) if publish else df
 
 
+def _current(spark: SparkSession, source_dir: str, entity: str, run_ts: RunTs) -> DataFrame:
+    return lending.current_rows(silver(spark, source_dir, entity, run_ts), SPECS[entity])
+
+
+def customer_360_latest(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                        publish: bool = True) -> DataFrame:
+    """Customer 360 over current records only: each customer, loan, payment, account and transaction
+    counts once. The result replaces gold_db.customer_360_latest unless ``publish`` is off."""
+    df = gold.customer_360(
+        *(_current(spark, source_dir, e, run_ts) for e in ("customers", "loans", "loan_payments", "accounts")),
+        silver(spark, source_dir, "transactions", run_ts, "content"))
+    return lakehouse.publish_gold(df, "customer_360_latest") if publish else df
+
+
+def loan_portfolio_kpis(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                        publish: bool = True) -> DataFrame:
+    """Key figures of the loan portfolio by loan type and start year. The result replaces
+    gold_db.loan_portfolio_kpis unless ``publish`` is off."""
+    df = lending.portfolio_kpis(_current(spark, source_dir, "loans", run_ts),
+                                _current(spark, source_dir, "loan_payments", run_ts))
+    return lakehouse.publish_gold(df, "loan_portfolio_kpis") if publish else df
+
+
+def loan_status_history(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS) -> DataFrame:
+    """Every loan's periods of equal status with the dates from and to which they held."""
+    return lending.status_history(silver(spark, source_dir, "loans", run_ts), SPECS["loans"].business_columns)
+
+
+def loan_arrears(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS) -> DataFrame:
+    """Collections worklist: loans with payments that failed after their last successful one."""
+    return lending.arrears(_current(spark, source_dir, "loans", run_ts),
+                           _current(spark, source_dir, "loan_payments", run_ts))
+
+
+def settlement_account_daily(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                             account_id: str = "ACC0000000007") -> DataFrame:
+    """Daily totals of the bank's settlement account by transaction type."""
+    return monitoring.daily_totals(silver(spark, source_dir, "transactions", run_ts), account_id)
+
+
+def silver_transactions_late_rows(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS) -> DataFrame:
+    """Transactions whose file landed 30 or more days after them, counted by month of landing."""
+    return monitoring.late_rows(silver(spark, source_dir, "transactions", run_ts))
+
+
+def unusual_transactions(spark: SparkSession, source_dir: str, factor: float = 10, days: int = 365,
+                         min_txns: int = 10) -> DataFrame:
+    """Fraud review list: transactions far larger than what their account usually moved before."""
+    return monitoring.unusual_amounts(silver(spark, source_dir, "transactions", RUN_TS, "content"), factor, days, min_txns)
+
+
 # --- rollups ------------------------------------------------------------------------------
 
 def loans_by_customer(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS) -> DataFrame:
@@ -294,6 +346,11 @@ def leak_free_default_classifier(spark: SparkSession, source_dir: str) -> DataFr
                                      training.LEAK_FREE_FEATURES)
 
 
+def loan_default_scores(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS) -> DataFrame:
+    """Every loan of the loan risk table with its probability of default."""
+    return models.loan_default_scores(loan_risk_scoring(spark, source_dir, run_ts, publish=False))
+
+
 def payment_total_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out loans with actual and least-squares predicted total payment amount."""
     return models.payment_regression(ml_training_table(spark, source_dir))
@@ -456,7 +513,7 @@ def _digest(source_dir: str) -> str:
 # Version of the streams' stateful plans. A checkpoint only restores into the plan that
 # wrote it, so a change to a stream's deduplication or aggregation state moves to a new
 # version folder (fresh state and output) instead of failing on the old checkpoint.
-STREAM_LAYOUT = "v1"
+STREAM_LAYOUT = "v2"
 
 
 def _stream_paths(spark: SparkSession, name: str, source_dir: str, root: str | None):
@@ -499,24 +556,28 @@ def failed_payment_alerts_stream(spark: SparkSession, source_dir: str, run_ts: R
                                  root: str | None = None) -> DataFrame:
     """Running failed-payment counts per customer from the payment stream, over threshold."""
     base, ckpt = _stream_paths(spark, "failed_payment_counts", source_dir, root)
-    owners_path = f"{base}/loan_owners"
-    owners = silver(spark, source_dir, "loans", run_ts).select("loan_id", "customer_id")
-    owners.write.mode("overwrite").parquet(owners_path)
-    owners = spark.read.parquet(owners_path)
+
+    def owners() -> DataFrame:
+        return silver(spark, source_dir, "loans", run_ts)
+
     stream_payments.start_failed_payment_counts(
         stream_feed(spark, source_dir, "loan_payments"), owners, threshold,
-        f"{base}/counts", f"{base}/alerts", ckpt, run_ts).awaitTermination()
+        f"{base}/counts", f"{base}/alerts", ckpt).awaitTermination()
     return stream_payments.customers_over_threshold(
-        read_sink(spark, f"{base}/counts", ["customer_id", "failed_payments"]), threshold)
+        read_sink(spark, f"{base}/counts", ["loan_id", "failed_payments"]), owners(), threshold)
 
 
 def silver_transactions_stream(spark: SparkSession, source_dir: str,
                                root: str | None = None) -> DataFrame:
-    """Silver transactions ingested incrementally by a restartable stream."""
+    """Silver transactions ingested incrementally by a restartable stream. Without ``root``,
+    silver_db.silver_transactions shows the stream's table from then on."""
     table, ckpt = _stream_paths(spark, "silver_transactions", source_dir, root)
     stream_txns.start_silver_transactions(
         stream_feed(spark, source_dir, "account_txns"), table, ckpt).awaitTermination()
     spec = SPECS["transactions"]
     cols = [*spec.business_columns, spec.ingestion_column, "bronze_file_name", "row_hash",
             *spec.partition_by]
-    return spark.read.parquet(table).select(*cols)
+    rows = spark.read.parquet(table).select(*cols)
+    if root is None:
+        publish_state(rows, f"{silver_plan.SILVER_DB}.{spec.silver_table}", table, spec.partition_by)
+    return rows

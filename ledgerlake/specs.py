@@ -41,6 +41,7 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
 # Status values the gold tables, the alerts and the models count. They are compared exactly,
 # case included: 'failed' or 'suspended' in a feed do not count.
 STATUS_FAILED = "Failed"
+STATUS_SUCCESSFUL = "Successful"
 STATUS_SUSPENDED = "Suspended"
 STATUS_DEFAULTED = "Defaulted"
 

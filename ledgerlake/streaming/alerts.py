@@ -2,7 +2,8 @@
 
 Each landed object is processed once, from its earliest notification; repeated deliveries
 in the same micro-batch collapse in the batch, and those in later batches are removed by an
-anti join against the keys earlier batches already wrote.
+anti join against the keys of all files handled so far. That list lies beside the sink and also
+holds the files that gave no rows, so a later delivery with other content adds nothing either.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from ledgerlake.streaming.batches import without_seen, write_batch
 def _start(notifications: DataFrame, transform: Callable[[DataFrame], DataFrame], sink: str,
            checkpoint: str, available_now: bool) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
-        fresh = without_seen(first_csv_notifications(batch), sink, batch_id, NOTIFICATION_KEY)
+        fresh = without_seen(first_csv_notifications(batch), f"{sink}_handled", batch_id, NOTIFICATION_KEY)
         write_batch(transform(fresh), sink, batch_id)
+        write_batch(fresh.select(*NOTIFICATION_KEY), f"{sink}_handled", batch_id)
 
     writer = (notifications.writeStream.foreachBatch(process)
               .option("checkpointLocation", checkpoint))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.sources.storage import path_exists
 
@@ -19,23 +20,22 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
 
-def earlier_batches(spark: SparkSession, sink: str, batch_id: int) -> DataFrame | None:
-    """Rows written by batches before ``batch_id``, or None when there are none yet."""
+def earlier_batches(spark: SparkSession, sink: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """Rows with these columns that batches before ``batch_id`` wrote; none where there is no sink yet.
+
+    Any other failure to read them stops the stream: taking it for an empty sink would repeat output.
+    """
     if not path_exists(spark, sink):
-        return None
-    try:
-        df = spark.read.parquet(sink)
-    except Exception:
-        return None
-    return df.where(F.col("batch_id") < F.lit(batch_id))
+        return spark.createDataFrame([], schema)
+    whole = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(whole).parquet(sink).where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def without_seen(batch: DataFrame, sink: str, batch_id: int, keys: Sequence[str]) -> DataFrame:
     """Rows of ``batch`` whose key no earlier batch has written (an anti join)."""
-    seen = earlier_batches(batch.sparkSession, sink, batch_id)
-    if seen is None:
-        return batch
-    return batch.join(seen.select(*keys).distinct(), list(keys), "left_anti")
+    keys = list(keys)
+    seen = earlier_batches(batch.sparkSession, sink, batch_id, batch.select(*keys).schema)
+    return batch.join(seen.distinct(), keys, "left_anti")
 
 
 def read_sink(spark: SparkSession, sink: str, columns: Sequence[str]) -> DataFrame:

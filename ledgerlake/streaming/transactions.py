@@ -2,7 +2,7 @@
 
 Rows are cleaned like the batch silver job, deduplicated over the whole stream on every
 column except the stamp and hash (so a copy landing in a later batch is dropped by the
-streaming deduplication state), stamped with the time their micro-batch ran and appended
+streaming deduplication state, which holds one hash per row), stamped with the time their micro-batch ran and appended
 through the file sink, whose commit log makes each batch visible exactly once. Late rows
 are accepted: there is no watermark dropping them.
 """
@@ -24,7 +24,8 @@ def silver_transaction_rows(txns: DataFrame, source_col: str = "src_file") -> Da
     business = list(spec.business_columns)
     df = txns.select(*business, F.col(source_col).alias("bronze_file_name"))
     df = require_values(fill_defaults(parse_columns(df, spec), spec.fills), spec.required)
-    df = df.dropDuplicates(business + ["bronze_file_name"])
+    content = row_hash([*business, "bronze_file_name"], "json")  # unlike the pipe-join, never equal for other values
+    df = df.withColumn("_content", F.unhex(content)).dropDuplicates(["_content"]).drop("_content")
     lineage = business + [spec.ingestion_column, "bronze_file_name"]
     df = df.withColumn(spec.ingestion_column, F.current_timestamp()).select(*lineage)
     df = df.withColumn("row_hash", row_hash(lineage))

@@ -12,6 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake import jobs
 from ledgerlake.plans import alerts
 from ledgerlake.plans.silver import silver
 from ledgerlake.sources.feeds import stream_feed
@@ -95,24 +96,27 @@ def test_silver_transactions_stream_equals_batch(spark):
     assert_same_rows(got, expected)
 
 
-def test_failed_payment_stream_counts_across_restarts(spark):
+def test_failed_payments_count_before_their_loan_and_across_restarts(spark):
     src = data_dir("sf0.001")
     pays = spark.read.parquet(os.path.join(src, "loan_payments.parquet")).orderBy("src_file").collect()
     base = tempfile.mkdtemp(prefix="pays-")
     landing, ckpt = os.path.join(base, "land"), os.path.join(base, "ckpt")
     counts, alerts_sink = os.path.join(base, "counts"), os.path.join(base, "alerts")
-    owners = silver(spark, src, "loans", "2026-02-01 00:00:00").select("loan_id", "customer_id")
+    loans = silver(spark, src, "loans", "2026-02-01 00:00:00").select("loan_id", "customer_id")
     third = len(pays) // 3
-    for step in (pays[:third], pays[third:2 * third], pays[2 * third:]):
+    # The second step replays some first-step rows; half of the loans only land before the last step.
+    for step, owners in ((pays[:third], loans.where("loan_id < 'LN0000000030'")),
+                         (pays[third:2 * third] + pays[:100], loans.where("loan_id < 'LN0000000030'")),
+                         (pays[2 * third:], loans)):
         _land(spark, landing, "loan_payments", [tuple(r) for r in step],
               FEED_SCHEMAS["loan_payments"])
         stream_payments.start_failed_payment_counts(
-            stream_feed(spark, landing, "loan_payments"), owners, 1, counts, alerts_sink, ckpt,
-            "2026-02-01 00:00:00").awaitTermination()
+            stream_feed(spark, landing, "loan_payments"), lambda now=owners: now, 1, counts,
+            alerts_sink, ckpt).awaitTermination()
     got = stream_payments.customers_over_threshold(
-        read_sink(spark, counts, ["customer_id", "failed_payments"]), 1).collect()
+        read_sink(spark, counts, ["loan_id", "failed_payments"]), loans, 1).collect()
     p = silver(spark, src, "loan_payments", "2026-02-01 00:00:00")
-    expected = (p.join(owners, "loan_id").groupBy("customer_id")
+    expected = (p.join(loans, "loan_id").groupBy("customer_id")
                 .agg(F.count_if(F.col("status") == "Failed").alias("failed_payments"))
                 .where("failed_payments > 1")).collect()
     assert_same_rows(got, expected)
@@ -120,6 +124,26 @@ def test_failed_payment_stream_counts_across_restarts(spark):
     assert sorted(r.customer_id for r in emitted) == sorted(r.customer_id for r in expected)
 
 
+def test_a_file_without_rows_stays_handled(spark):
+    base = tempfile.mkdtemp(prefix="alerts-")
+    landing, outbox, ckpt = (os.path.join(base, p) for p in ("land", "outbox", "ckpt"))
+    steps = [[_note(0, "a/1.csv", HEADER)], [_note(5, "a/1.csv", f"{HEADER}\nC1,Ann,Lee,4")]]
+    for step in steps:
+        _land(spark, landing, "alert_files", step, ALERT_FILES_SCHEMA)
+        stream_alerts.start_alert_digest(
+            stream_feed(spark, landing, "alert_files", ALERT_FILES_SCHEMA), outbox, ckpt).awaitTermination()
+    batch = alerts.alert_digest(spark.createDataFrame(steps[0] + steps[1], ALERT_FILES_SCHEMA))
+    assert read_sink(spark, outbox, ["object_key"]).count() == batch.count() == 0
+
+
+def test_transaction_stream_and_batch_share_the_registered_table(spark):
+    src = data_dir("sf0.001")
+    expected = jobs.silver_transactions(spark, src).count()
+    for _ in range(2):
+        assert jobs.silver_transactions_stream(spark, src).count() == expected
+        assert spark.table("silver_db.silver_transactions").count() == expected
+
+
 def test_threshold_is_required(spark):
     with pytest.raises(ValueError):
         alerts.failed_payment_alerts(spark.createDataFrame([], "failed_payments bigint"), None)
