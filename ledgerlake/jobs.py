@@ -463,7 +463,7 @@ def silver_accounts_standalone(spark: SparkSession, source_dir: str, run_ts: Run
                                root: str | None = None) -> DataFrame:
     """Catalog-free account cleaning into one unpartitioned Parquet folder."""
     bronze = read_feed(spark, source_dir, "deposit_accounts")
-    out = f"{root or new_version_root(spark)}/standalone/accounts/{_digest(source_dir)}"
+    out = f"{root or lakehouse_root(spark)}/standalone/accounts/{_digest(source_dir)}"
     return silver_plan.accounts_standalone(spark, bronze, out, run_ts)
 
 
@@ -482,26 +482,26 @@ def failed_payment_alerts(spark: SparkSession, source_dir: str, run_ts: RunTs =
         customer_360(spark, source_dir, run_ts, publish=False), threshold)
     if not export:
         return rows
-    root = root or new_version_root(spark)
-    written = f"{root}/gold/failed_payment_alerts"  # so that file and result are computed once
+    written = f"{root or new_version_root(spark)}/gold/failed_payment_alerts"  # so that file and result are computed once
     write_parquet(rows, written)
     rows = spark.read.schema(rows.schema).parquet(written)
-    alerts.export_alert_file(rows, _landing_dir(root, source_dir))
+    alerts.export_alert_file(rows, alert_landing(root or lakehouse_root(spark)))
     return rows
 
 
-def _landing_dir(root: str, source_dir: str) -> str:
-    return f"{root}/landing/alerts/{_digest(source_dir)}"
+def alert_landing(root: str) -> str:
+    """The folder below a lakehouse root where alert files land, one more with each run."""
+    return f"{root}/landing/alerts"
 
 
 def alert_export_to_digest(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
                            threshold: int = ALERT_THRESHOLD,
                            root: str | None = None) -> DataFrame:
     """Export the alert file, digest it into the notification and publish it to the outbox."""
-    root = root or new_version_root(spark)
+    root = root or lakehouse_root(spark)
     return alerts.export_to_digest(
         spark, failed_payment_alerts(spark, source_dir, run_ts, threshold, export=False),
-        _landing_dir(root, source_dir), f"{root}/outbox/export/{_digest(source_dir)}")
+        alert_landing(root), f"{root}/outbox/alerts")
 
 
 # --- streams ------------------------------------------------------------------------------

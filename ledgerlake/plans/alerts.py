@@ -6,11 +6,13 @@ the landing notifications, each micro-batch of the alert stream, and the end-to-
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.text import split_lines
-from ledgerlake.sources.storage import write_single_csv
+from ledgerlake.sources.storage import write_csv_file
 
 # Subject and first line of every alert notification, and the columns of the alert file.
 ALERT_SUBJECT = "High Failed Payments Alert"
@@ -27,9 +29,9 @@ def failed_payment_alerts(customer_360: DataFrame, threshold: int) -> DataFrame:
             .select(*ALERT_COLUMNS))
 
 
-def export_alert_file(alerts: DataFrame, landing_dir: str) -> None:
-    """Write the alert rows as one UTF-8 CSV file with a header into ``landing_dir``."""
-    write_single_csv(alerts.select(*ALERT_COLUMNS), landing_dir)
+def export_alert_file(alerts: DataFrame, landing_dir: str) -> str:
+    """Add the alert rows as a new CSV file with a header to ``landing_dir``; returns its path."""
+    return write_csv_file(alerts.select(*ALERT_COLUMNS), landing_dir, f"failed-payments-{uuid.uuid4().hex}.csv")
 
 
 def first_csv_notifications(notifications: DataFrame) -> DataFrame:
@@ -78,11 +80,11 @@ def alert_digest(notifications: DataFrame) -> DataFrame:
     return digest(first_csv_notifications(notifications))
 
 
-def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The CSV files of a landing folder as (bucket, object_key, event_time, body) rows."""
+def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """A landed CSV file, or those of a folder, as (bucket, object_key, event_time, body) rows."""
     return (spark.read.option("pathGlobFilter", "*.csv")
-            .text(landing_dir, wholetext=True)
-            .select(F.lit(landing_dir).alias("bucket"),
+            .text(path, wholetext=True)
+            .select(F.lit(path.rpartition("/")[0]).alias("bucket"),
                     F.col("_metadata.file_path").alias("object_key"),
                     F.col("_metadata.file_modification_time").alias("event_time"),
                     F.col("value").alias("body")))
@@ -93,13 +95,10 @@ def export_to_digest(spark: SparkSession, alerts: DataFrame, landing_dir: str,
     """Export the alert rows as a CSV file, then digest that file into the notification.
 
     Output: subject, customer_count and message; no row when nothing alerts. With
-    ``outbox`` the message is also written there (replacing that folder, so a rerun
-    publishes it once).
+    ``outbox`` the message is also added there.
     """
-    export_alert_file(alerts, landing_dir)
-    out = digest(read_landed_files(spark, landing_dir)).select(
-        "subject", "customer_count", "message")
-    if outbox is None:
-        return out
-    out.write.mode("overwrite").parquet(outbox)
-    return spark.read.schema(out.schema).parquet(outbox)
+    file = export_alert_file(alerts, landing_dir)
+    out = digest(read_landed_files(spark, file)).select("subject", "customer_count", "message")
+    if outbox is not None:
+        out.write.mode("append").parquet(outbox)
+    return out

@@ -75,7 +75,7 @@ def bronze_reject_report(spark: SparkSession, source_dir: str, run_ts: RunTs = N
                   .groupBy(spec.key, "row_hash", "_rejected")
                   .agg(F.count(F.lit(1)).alias("_n")))
         parts.append(groups.agg(
-            F.sum("_n").alias("rows_read"),
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("rows_read"),
             F.coalesce(F.sum(F.when(F.col("_rejected"), F.col("_n"))), F.lit(0))
             .alias("rows_missing_required"),
             F.count_if(~F.col("_rejected")).alias("rows_written"),

@@ -160,12 +160,22 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with a folder holding exactly one UTF-8 CSV file with a header.
+def write_csv_file(df: DataFrame, folder: str, name: str) -> str:
+    """Add the file ``name``, UTF-8 with a header, to ``folder`` and return its path.
 
-    The rows pass through one writer task; use it only for result sets that a filter has
-    already reduced, such as alert lists.
+    The file is written aside and moved in when it is complete, so whoever watches the folder never
+    picks up a part of it. The rows pass through one writer task; use it only for result sets that a
+    filter has already reduced, such as alert lists.
     """
-    (df.repartition(1).write.mode("overwrite").option("header", True)
+    spark, aside, path = df.sparkSession, f"{folder}/_{uuid.uuid4().hex}", f"{folder}/{name}"
+    (df.repartition(1).write.option("header", True)
      .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+     .option("ignoreTrailingWhiteSpace", False).csv(aside))
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    files = hadoop.Path(aside).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    part, = (f.getPath() for f in files.listStatus(hadoop.Path(aside)) if f.getPath().getName().startswith("part-"))
+    moved = files.rename(part, hadoop.Path(path))
+    delete_folder(spark, aside)
+    if not moved:
+        raise FileExistsError(path)
+    return path

@@ -216,13 +216,16 @@ def test_alert_export_writes_one_csv_with_header(spark):
 
     root = tempfile.mkdtemp(prefix="lake-")
     rows = jobs.failed_payment_alerts(spark, SRC, threshold=1, export=True, root=root)
-    landing = jobs._landing_dir(root, SRC)
+    landing = jobs.alert_landing(root)
     files = [f for f in os.listdir(landing) if f.endswith(".csv")]
     assert len(files) == 1
     with open(os.path.join(landing, files[0]), encoding="utf-8") as fh:
         lines = fh.read().splitlines()
     assert lines[0] == "customer_id,first_name,last_name,failed_payments"
     assert len(lines) - 1 == rows.count() > 0
+    digest = jobs.alert_export_to_digest(spark, SRC, threshold=1, root=root).collect()
+    assert [r.customer_count for r in digest] == [len(lines) - 1]
+    assert len([f for f in os.listdir(landing) if f.endswith(".csv")]) == 2
 
 
 def test_silver_from_csv_landing_and_catalog_table(spark):
@@ -308,3 +311,14 @@ def test_refresh_keeps_removed_columns_and_reports_mixed_types(spark):
     assert diff == {("a", "type_changed"), ("gone", "removed")}
     assert dict(spark.table("mixed_db.t").dtypes) == {"a": "bigint", "b": "string", "gone": "double"}
     assert sorted(r.a for r in spark.table("mixed_db.t").collect()) == [2, 2]
+
+
+def test_a_mix_of_types_that_cannot_be_read_keeps_the_entry(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="refresh-"), "t")
+    spark.createDataFrame([(1, "a")], "a bigint, b string").write.parquet(path)
+    register_table(spark, "mixed_db.u", path)
+    spark.createDataFrame([(2.5, "b")], "a double, b string").coalesce(1).write.mode("append").parquet(path)
+    diff = [(r.column_name, r.change, r.new_type) for r in refresh_schema(spark, "mixed_db.u", path).collect()]
+    assert diff == [("a", "type_changed", "string")]
+    assert dict(spark.table("mixed_db.u").dtypes)["a"] == "bigint"
+    assert spark.table("mixed_db.u").select("b").count() == 2

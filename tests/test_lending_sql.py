@@ -69,8 +69,9 @@ def _ranking_quality(rows: list[tuple[float, int]]) -> float:
 
 
 def test_default_scores_rank_and_are_calibrated(spark):
-    risk = jobs.loan_risk_scoring(spark, data_dir("sf0.01"), publish=False)
-    scores = jobs.loan_default_scores(spark, data_dir("sf0.01"))
+    folder = data_dir("sf0.1")  # the smallest with 100 test rows of each class
+    risk = jobs.loan_risk_scoring(spark, folder, publish=False)
+    scores = jobs.loan_default_scores(spark, folder)
     assert scores.count() == risk.count()
     assert scores.where("default_probability IS NULL OR NOT default_probability BETWEEN 0 AND 1").count() == 0
     rates = {r.loan_id: r.interest_rate for r in risk.collect()}
