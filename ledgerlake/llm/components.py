@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.tables import materialise
+from ledgerlake.llm.tables import discard, materialise
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,5 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         least_below = large.groupBy("a").agg(F.min("b").alias("least"))
         small = (large.join(least_below, "a").where(b != least)
                  .select(b.alias("a"), least.alias("b")))
-        tied = materialise(
+        after = materialise(
             small.unionByName(least_below.select("a", least.alias("b"))).distinct(), "links")
+        discard(tied)
+        tied = after

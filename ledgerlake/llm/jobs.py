@@ -33,11 +33,8 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's token ids, and the text that they decode to."""
-    codec = unigram.Codec(spark)
-    docs = _table(spark, source_dir, "documents")
-    encoded = docs.select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
-                          codec.decode(F.col("ids")).alias("decoded"))
+    found = unigram.Codec(spark).round_trip(_table(spark, source_dir, "documents"))
+    return found.select("doc_id", "ids", F.size("ids").alias("n_tokens"), "decoded")
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.llm.tables import materialise, without
+from ledgerlake.llm.tables import discard, materialise, without
 from ledgerlake.llm.vocabulary import Remembered
 
 SHINGLE = 5
@@ -201,11 +201,13 @@ def _matching(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     full = materialise(asked.select("key", "first").join(full, "first").select("key", "shingles")
                        .dropDuplicates(["key"]), "line-shingles")
     both = F.size(F.array_intersect("shingles", "others"))
-    return materialise(
+    found = materialise(
         pairs.join(full.withColumnRenamed("key", "later"), "later")
         .join(full.select(F.col("key").alias("earlier"), F.col("shingles").alias("others")), "earlier")
         .where(both >= SIMILARITY * (F.size("shingles") + F.size("others") - both) - 1e-9)
         .select(F.col("later").alias("key")).distinct(), "line-matches")
+    discard(full, pairs)
+    return found
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -224,6 +226,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
              .select("shingle", "head.*"))
     settled = _matching(_candidates(places, heads), sets, docs)
     others = _matching(_candidates(places.join(settled, "key", "left_anti"), places), sets, docs)
+    discard(places)
     near = settled.unionByName(others).withColumn("near", F.lit(True))
     judged = sets.select("key", "first").join(near, "key", "left")
     return (lines.select("key", "doc", "line").join(judged, "key")

@@ -194,10 +194,25 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4,
 
 
 def one_of_near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
-    """One row of each component: of those with its least doc_id, the first by all columns in turn.
+    """One row of each component: one of those with its least doc_id, or with none if it has no doc_id.
 
-    Where a component has no doc_id, that is the first of all its rows.
+    Where several different rows have that doc_id, a hash of their columns decides, the same way each
+    time. Ids and hashes alone choose the rows; the documents are only read again to pick them out.
     """
-    found = _with_components(docs, docs.columns, shingle, most_bits)
-    return (found.where(F.col("id").eqNullSafe(F.col("component_id")))
-            .groupBy("root").agg(F.min("doc").alias("doc")).select("doc.*"))
+    row = F.xxhash64(*docs.columns, *(F.col(f"`{c}`").isNull() for c in docs.columns)).alias("_row")
+    found = _with_components(docs.select("doc_id", "text", row), ["_row"], shingle, most_bits)
+    copies = (found.where(F.col("id").eqNullSafe(F.col("component_id")))
+              .groupBy("root", "id", "doc._row").agg(F.count("*").alias("copies")))
+    chosen = copies.groupBy("root").agg(F.min(F.struct("_row", "id", "copies")).alias("row")).select("row.*")
+    chosen = materialise(chosen, "chosen-documents")
+
+    def picked(of: DataFrame) -> DataFrame:
+        same = (F.col("_row") == F.col("_chosen")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+        keys = of.select(F.col("_row").alias("_chosen"), F.col("id").alias("_id"))
+        return docs.withColumn("_row", row).join(keys, same, "left_semi")
+
+    repeated = chosen.where("copies > 1")
+    if repeated.isEmpty():
+        return picked(chosen).drop("_row")
+    once = picked(repeated).dropDuplicates(["_row", "doc_id"])
+    return picked(chosen.where("copies = 1")).unionByName(once).drop("_row")

@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerlake.sources.storage import delete_folder
+
+#: The folder of each table that ``materialise`` wrote.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder; where none is set, a folder in the warehouse."""
@@ -31,4 +37,12 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = new_folder(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    written = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[written] = path
+    return written
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialise`` returned and that nothing reads any more."""
+    for table in tables:
+        delete_folder(table.sparkSession, _FOLDERS.pop(table))

@@ -14,8 +14,9 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.vocabulary import tokenizer_file
@@ -24,7 +25,11 @@ MARKER = "▁"
 #: How much worse than the worst piece a character without a piece of its own scores.
 FALLBACK_PENALTY = 10.0
 #: Words encoded together, and words remembered by a task.
-WORDS_AT_ONCE, WORDS_KEPT = 20_000, 300_000
+WORDS_AT_ONCE, WORDS_KEPT = 20_000, 100_000
+#: Bytes beyond which a word is cut by itself.
+LONG_WORD = 1000
+#: Documents that a task encodes and decodes at a time.
+DOCUMENTS = 250
 _WORD = re.compile(" +[^ ]*")
 
 
@@ -150,8 +155,46 @@ class Unigram:
         ids = np.concatenate([c for _, c in reversed(found)])[order]
         return np.split(ids, np.cumsum(np.bincount(owner, minlength=n))[:-1])
 
-    def _segments(self, word: str) -> bytes:
-        return word.replace(" ", MARKER).encode("utf-8", "replace")
+    def cut_long(self, word: bytes) -> np.ndarray:
+        """The same for one long word: all pieces in it are looked up at once, then followed in order."""
+        text, n = np.frombuffer(word, np.uint8), len(word)
+        start, node, depth, found = np.arange(n), np.zeros(n, np.int64), 0, []
+        while start.size:
+            step = self.trie.base[node] + text[start + depth]
+            known = self.trie.parent[step] == node
+            start, node, depth = start[known], step[known].astype(np.int64), depth + 1
+            piece = self.trie.piece[node]
+            found.append(np.stack([start + depth, start, piece])[:, piece >= 0])
+            start, node = start[start + depth < n], node[start + depth < n]
+        end, begin, piece = np.concatenate(found, axis=1)
+        order = np.lexsort((begin, end))
+        edges = zip(end[order].tolist(), begin[order].tolist(), piece[order].tolist(), self.scores[piece[order]].tolist())
+        alone = np.where(text & 0xC0 == 0x80, 0.0, self.fallback).tolist()
+        best, before, chosen = [0.0] * (n + 1), [0] * (n + 1), [0] * (n + 1)
+        edge = next(edges, None)
+        for at in range(1, n + 1):
+            top, came, taken = -np.inf, at - 1, -1
+            while edge and edge[0] == at and edge[1] < at - 1:
+                if best[edge[1]] + edge[3] > top:
+                    top, came, taken = best[edge[1]] + edge[3], edge[1], edge[2]
+                edge = next(edges, None)
+            if best[at - 1] + alone[at - 1] > top:
+                top, came, taken = best[at - 1] + alone[at - 1], at - 1, self.single[text[at - 1]]
+            if edge and edge[0] == at:
+                if best[at - 1] + edge[3] > top:
+                    top, came, taken = best[at - 1] + edge[3], at - 1, edge[2]
+                edge = next(edges, None)
+            best[at], before[at], chosen[at] = top, came, taken
+        ids, at = [], n
+        while at:
+            ids.append(chosen[at])
+            at = before[at]
+        return np.array(ids[::-1], np.int32)
+
+    def _cut_all(self, words: list[str]) -> list[np.ndarray]:
+        parts = [w.replace(" ", MARKER).encode("utf-8", "replace") for w in words]
+        short = iter(self.cut([p for p in parts if len(p) <= LONG_WORD]))
+        return [next(short) if len(p) <= LONG_WORD else self.cut_long(p) for p in parts]
 
     def encode(self, texts: list[str], known: dict[str, bytes]) -> list[np.ndarray]:
         """Ids of each text; ``known`` remembers words. A marker in the text itself is kept apart
@@ -167,11 +210,10 @@ class Unigram:
         while at < len(plain):  # about as much memory for a few long words as for many short ones
             many = max(1, min(WORDS_AT_ONCE, 400_000 // len(plain[min(at + WORDS_AT_ONCE, len(plain)) - 1])))
             part = plain[at:at + many]
-            known.update(zip(part, (x.tobytes() for x in self.cut([self._segments(w) for w in part]))))
+            known.update(zip(part, (x.tobytes() for x in self._cut_all(part))))
             at += many
         for word in (w for w in new if MARKER in w):
-            known[word] = own.join(x.tobytes() for x in self.cut(
-                [self._segments(part) for part in word.split(MARKER)]))
+            known[word] = own.join(x.tobytes() for x in self._cut_all(word.split(MARKER)))
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -213,3 +255,23 @@ class Codec:
                                  for x in rows], dtype=object)
 
         return decoded(ids)
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """(doc_id, ids, decoded): the token ids of each ``text`` and the text that they decode to.
+
+        Both are made in one pass and returned a few documents at a time, so a task holds one process
+        and little text. A null text is like an empty one.
+        """
+        model, kind = self.model, docs.select("doc_id").dtypes[0][1]
+
+        def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            known: dict[str, bytes] = {}
+            for batch in batches:
+                for i in range(0, batch.num_rows, DOCUMENTS):
+                    part = batch.slice(i, DOCUMENTS)
+                    ids = model.value.encode([t or "" for t in part.column(1).to_pylist()], known)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column(0), pa.array(ids, pa.list_(pa.int32())),
+                         pa.array([model.value.decode(x) for x in ids], pa.string())], names=["doc_id", "ids", "decoded"])
+
+        return docs.select("doc_id", "text").mapInArrow(both_ways, f"doc_id {kind}, ids array<int>, decoded string")

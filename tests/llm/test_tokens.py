@@ -1,5 +1,6 @@
 """Tokenising, packing and sentence pieces, against the public tokenizer and exact round trips."""
 
+import time
 import zlib
 from itertools import combinations
 
@@ -90,6 +91,20 @@ def test_encoding_finds_the_best_cut():
         assert model.decode(ids) == text
 
 
+def test_long_words_are_cut_alike():
+    rng = np.random.default_rng(2)
+    made_up = unigram.Unigram({p: (i + 256, s) for i, (p, s) in enumerate(PIECES.items())}, list(range(256)))
+    public = unigram.Unigram.from_file(tokenizer_file("piece_bpe_32k.model"))
+    for model, letters in ((made_up, "abé▁x"), (public, "etaoinshr▁日本語のétion")):
+        for size in (1, 2, 7, 300):
+            word = "".join(rng.choice(list(letters), size)).encode()
+            assert model.cut_long(word).tolist() == model.cut([word])[0].tolist()
+    began = time.process_time()
+    text = "".join(rng.choice(list("日本語の文章はながい"), 80_000))
+    ids = public.encode([text], {})[0]
+    assert public.decode(ids) == text and time.process_time() - began < 10
+
+
 def test_double_array_holds_exactly_the_pieces():
     pieces = {bytes(w, "utf-8"): i for i, w in enumerate(["a", "ab", "abc", "b", "zz", "é"])}
     trie = unigram.double_array(pieces)
@@ -113,3 +128,6 @@ def test_decoding_gives_back_every_text(spark, make_docs):
     coded = make_docs(texts).select("text", codec.encode(F.col("text")).alias("ids"))
     rows = coded.select("text", "ids", codec.decode(F.col("ids")).alias("again")).collect()
     assert len(rows) == len(texts) and all(r.again == (r.text or "") for r in rows)
+    whole = {r.doc_id: r for r in codec.round_trip(make_docs(texts)).collect()}
+    assert [whole[i].decoded for i in range(len(texts))] == [t or "" for t in texts]
+    assert sorted(r.ids for r in rows) == sorted(r.ids for r in whole.values())
