@@ -50,13 +50,15 @@ class ByteLevelTokenizer:
     """Token ids of a byte-level BPE file, as little-endian unsigned 32-bit numbers.
 
     Merging never crosses a space between two words, so words are encoded once each and
-    remembered. Strings of special tokens count as ordinary text.
+    remembered. The string of a special token gets that token's id, also within a text.
     """
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as f:
             model = json.load(f)
-        special = {t["content"] for t in model.get("added_tokens", [])}
+        special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
+        self._special = {s: array("I", [i]).tobytes() for s, i in special.items()}
+        self._split = re.compile("|".join(f"({re.escape(s)})" for s in special) or r"(?!)")
         byte_of = _byte_characters()
         ranks = {bytes(byte_of[c] for c in token): i
                  for token, i in model["model"]["vocab"].items() if token not in special}
@@ -66,6 +68,9 @@ class ByteLevelTokenizer:
         self._word = Remembered(lambda word: self._encode(" " + word))
 
     def encode(self, text: str) -> bytes:
+        if self._split.search(text):
+            parts = [p for p in self._split.split(text) if p]
+            return b"".join(self._special[p] if p in self._special else self.encode(p) for p in parts)
         if _SPACE_RUN.search(text):
             return b"".join(map(self._encode, _WORD_START.split(text)))
         first, *words = text.split(" ")

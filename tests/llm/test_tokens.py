@@ -15,12 +15,11 @@ from tests.llm.conftest import ODD
 
 
 def reference_tokenizer() -> Tokenizer:
-    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
 
 
-@pytest.mark.parametrize("text", [t for t in ODD if t] + ["a\n b", "a \nb", "a\n\n b", "x\n ", "x \n \n y", "  a   b "])
+@pytest.mark.parametrize("text", [t for t in ODD if t] + ["a\n b", "a \nb", "a\n\n b", "x\n ", "x \n \n y", "  a   b ",
+                                  "a <|endoftext|> b<|endoftext|><|endoftext|>\n", "<|endoftext |>"])
 def test_word_by_word_encoding_equals_whole_text_encoding(text):
     own = ByteLevelTokenizer(tokenizer_file("byte_bpe_50k.json")).encode(text)
     assert np.frombuffer(own, "<u4").tolist() == reference_tokenizer().encode(text, add_special_tokens=False).ids
