@@ -217,21 +217,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     compared with the earliest one of each rare shingle. That settles most of a large group of
     alike lines; only what it leaves open is compared with all other earlier lines.
     """
-    lines = materialise(_described(docs), "lines")
+    described = materialise(_described(docs), "described-lines")
     at = F.struct("doc", "line")
-    sets = materialise(lines.groupBy("key").agg(
+    sets = materialise(described.groupBy("key").agg(
         F.min(at).alias("first"), *(F.first(c).alias(c) for c in ("size", "parity", "rare"))), "line-sets")
+    lines = materialise(described.select("key", "doc", "line"), "lines")
+    discard(described)  # the shingles of each set are kept once
     places = _shared_places(sets)
     heads = (places.groupBy("shingle").agg(F.min(F.struct("first", "key", "place", "size", "parity")).alias("head"))
              .select("shingle", "head.*"))
     settled = _matching(_candidates(places, heads), sets, docs)
     others = _matching(_candidates(places.join(settled, "key", "left_anti"), places), sets, docs)
-    discard(places)
     near = settled.unionByName(others).withColumn("near", F.lit(True))
     judged = sets.select("key", "first").join(near, "key", "left")
-    return (lines.select("key", "doc", "line").join(judged, "key")
-            .where(F.col("near") | (at != F.col("first")))
-            .groupBy("doc").agg(F.collect_set("line").alias("lines")))
+    found = materialise(lines.join(judged, "key").where(F.col("near") | (at != F.col("first")))
+                        .groupBy("doc").agg(F.collect_set("line").alias("lines")), "repeated-lines")
+    discard(lines, sets, places, settled, others)
+    return found
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
