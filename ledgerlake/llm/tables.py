@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.sources.storage import delete_folder
 
+#: Lets Spark delete shuffle files as soon as the job that made them has ended.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: The folder of each table that ``materialise`` wrote.
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -33,10 +35,16 @@ def materialise(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
 
     Later steps then start from stored rows: they don't repeat the work, values such as row
-    numbers stay as they are, and a lost executor costs only its own unfinished tasks.
+    numbers stay as they are, and a lost executor costs only its own unfinished tasks. The shuffle
+    files behind them are no longer needed then and go at once.
     """
-    path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    path, settings = new_folder(df.sparkSession, purpose), df.sparkSession.conf
+    before = settings.get(_CLEAN_UP, "false")
+    settings.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        settings.set(_CLEAN_UP, before)
     written = df.sparkSession.read.schema(df.schema).parquet(path)
     _FOLDERS[written] = path
     return written
