@@ -1,9 +1,9 @@
 """Scoring texts by a log-bilinear language model trained with noise-contrastive estimation.
 
-The model predicts one of 512 outputs from the one before: the most frequent words have an output
-each, other words share one with words of about their frequency and are told apart by their own
-counts. Training needs only how often each output follows each other, which is counted over the
-whole corpus and has the same size for any corpus.
+The model predicts each word from up to 32 before it. Every word that makes up 1/20,000 of the corpus or
+more has vectors of its own. Rarer ones share an output with words of about their frequency and are told
+apart by their own counts. Every task learns from all its texts, and the model is the mean of what the
+tasks learned.
 """
 
 from __future__ import annotations
@@ -16,13 +16,19 @@ from itertools import repeat
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm import bilinear
 from ledgerlake.llm.tables import materialise, without
 
-OUTPUTS, OWN_OUTPUTS, DIMENSIONS = 512, 448, 32
-NOISE, STEPS, RATE = 10, 400, 0.03
+#: The least share of all tokens that gives a word an output of its own, so there are 20,000 at most.
+OWN_SHARE = 1 / 20_000
+#: Outputs for the other common words.
+SHARED_OUTPUTS = 63
+#: Tokens that a task takes together.
+TOKENS_HELD = 65_536
 #: The most frequent words, which every task knows; counts of all others are joined.
 COMMON_WORDS = 200_000
 #: Words that a task counts before it passes the counts on.
@@ -57,37 +63,6 @@ def _rows(counts: Counter[bytes]) -> pa.RecordBatch:
                                        pa.array(list(counts.values()), pa.int64())], names=["word", "n"])
 
 
-def train(follows: np.ndarray, seed: int = 0) -> np.ndarray:
-    """Log probabilities of each output (column) after each other (row).
-
-    ``follows`` counts the pairs. An output's score is the product of its vector with the
-    transformed vector of the one before, plus a bias. Noise-contrastive estimation tells real
-    pairs from pairs with a second half drawn by frequency; all real pairs and the expected noise
-    are taken together, as matrix products, in every step.
-    """
-    size, random = len(follows), np.random.default_rng(seed)
-    follows = follows / max(1.0, follows.sum())
-    before = follows.sum(axis=1, keepdims=True)
-    noise = (follows.sum(axis=0) + 1e-9) / (1 + 1e-9 * size)
-    known = [random.normal(0, 0.1, (size, DIMENSIONS)), np.eye(DIMENSIONS), np.log(noise)]
-    expected, offset = NOISE * before * noise, np.log(NOISE * noise)
-    moments = [(np.zeros_like(x), np.zeros_like(x)) for x in known]
-    for step in range(1, STEPS + 1):
-        vectors, turn, bias = known
-        turned = vectors @ turn
-        real = 1 / (1 + np.exp(offset - turned @ vectors.T - bias))
-        wrong = follows * (1 - real) - expected * real
-        slopes = [wrong @ vectors @ turn.T + wrong.T @ turned, vectors.T @ (wrong @ vectors), wrong.sum(axis=0)]
-        for i, slope in enumerate(slopes):
-            mean, spread = moments[i] = (0.9 * moments[i][0] + 0.1 * slope, 0.99 * moments[i][1] + 0.01 * slope ** 2)
-            known[i] = known[i] + RATE * (1 - step / (STEPS + 1)) * (mean / (1 - 0.9 ** step)) / (
-                np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
-    vectors, turn, bias = known
-    scores = vectors @ turn @ vectors.T + bias
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-
 @dataclass
 class Words:
     """What every task knows of the common words, by rank; the last entry stands for all others."""
@@ -97,43 +72,61 @@ class Words:
     outputs: np.ndarray
 
     @classmethod
-    def by_frequency(cls, common: list[tuple[bytes, int]]) -> Words:
+    def by_frequency(cls, common: list[tuple[bytes, int]], total: int) -> Words:
         """Beyond the words with an output each, outputs get about equal shares of all tokens."""
         counts = np.array([n for _, n in common] + [0], np.int64)
+        own = int((counts[:-1] >= OWN_SHARE * total).sum())
         outputs = np.arange(len(counts))
-        shared = np.cumsum(counts[OWN_OUTPUTS:-1])
+        shared = np.cumsum(counts[own:-1])
         if shared.size:
-            groups = OUTPUTS - OWN_OUTPUTS - 1
-            outputs[OWN_OUTPUTS:-1] = OWN_OUTPUTS + np.minimum(groups - 1, groups * shared // (shared[-1] + 1))
-        outputs[-1] = OUTPUTS - 1
+            outputs[own:-1] = own + np.minimum(SHARED_OUTPUTS - 1, SHARED_OUTPUTS * shared // (shared[-1] + 1))
+        outputs[-1] = own + SHARED_OUTPUTS
         return cls({w: i for i, (w, _) in enumerate(common)}, counts, outputs)
 
     def ranks(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.rank.get, words, repeat(len(self.rank))), np.int64, len(words))
 
 
-def _followers(outputs: np.ndarray, end: int) -> np.ndarray:
-    """The output before each; a text begins as after an end."""
-    return np.concatenate([[end], outputs[:-1]])
+def _held(texts: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Texts in lists of about ``TOKENS_HELD`` tokens; a longer text is in a list of its own or the last."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text)
+        if size >= TOKENS_HELD:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
 
 
-def pair_counts(texts: DataFrame, words) -> np.ndarray:
-    """How often each output follows each other in the column ``text``; ``words`` is broadcast."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, totals = words.value, np.zeros(OUTPUTS * OUTPUTS, np.int64)
-        end = known.outputs[known.rank.get(END, -1)]
-        for batch in batches:
-            for text in batch.column(0):
-                outputs = known.outputs[known.ranks(tokens(text.as_py()))]
-                np.add.at(totals, _followers(outputs, end) * OUTPUTS + outputs, 1)
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_pydict({"pair": pa.array(used), "n": pa.array(totals[used])})
+def trained(texts: DataFrame, words: Broadcast[Words], start: list[np.ndarray]) -> list[np.ndarray]:
+    """The model after one pass over the column ``text``, beginning from ``start``.
 
-    totals = np.zeros(OUTPUTS * OUTPUTS)
-    rows = texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-    for row in rows.collect():
-        totals[row["pair"]] = row["n"]
-    return totals.reshape(OUTPUTS, OUTPUTS)
+    Each task improves a copy with all its texts. The copies' mean, by the tokens that each has seen,
+    is as large as the model, whatever the size of the corpus.
+    """
+    begun = texts.sparkSession.sparkContext.broadcast(start)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, learner = words.value, bilinear.Learner(begun.value, begun.value)
+        outputs = (known.outputs[known.ranks(tokens(text.as_py()))] for batch in batches for text in batch.column(0))
+        for held in _held(outputs):
+            for part in bilinear.slices(held):
+                learner.learn(part)
+        if learner.seen:
+            values = np.concatenate([x.ravel() for x in learner.model]).astype(float) * learner.seen
+            yield pa.RecordBatch.from_pydict({"place": pa.array(np.arange(len(values))), "value": pa.array(values),
+                                              "seen": pa.array(np.full(len(values), learner.seen))})
+
+    copies = texts.select("text").mapInArrow(learn, "place long, value double, seen long")
+    mean = copies.groupBy("place").agg((F.sum("value") / F.sum("seen")).alias("value")).toArrow()
+    if not mean.num_rows:
+        return start
+    values = np.empty(mean.num_rows, np.float32)
+    values[mean["place"].to_numpy()] = mean["value"].to_numpy()
+    ends = np.cumsum([x.size for x in start])
+    return [part.reshape(x.shape) for part, x in zip(np.split(values, ends[:-1]), start)]
 
 
 def score(docs: DataFrame, held_out: str, carry: list[str] | None = None) -> DataFrame:
@@ -151,32 +144,36 @@ def score(docs: DataFrame, held_out: str, carry: list[str] | None = None) -> Dat
         F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     # words seen once show how likely unseen ones are, so they are never common
     common = [(bytes(r["word"]), r["n"]) for r in counts.where("n > 1").orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()]
-    words = spark.sparkContext.broadcast(Words.by_frequency(common))
-    after = train(pair_counts(learn, words)) / np.log(10)
-    ranked = words.value
+    ranked = Words.by_frequency(common, total)
+    words = spark.sparkContext.broadcast(ranked)
+    size = ranked.outputs[-1] + 1
+    frequent = np.bincount(ranked.outputs, ranked.counts, size)
+    frequent[-1] = total - frequent.sum()
+    network = trained(learn, words, bilinear.weights(frequent))
     # within an output, words by their counts; of rare words' counts, some goes to unseen ones
-    shares = np.bincount(ranked.outputs[:-1], ranked.counts[:-1], OUTPUTS)[ranked.outputs]
+    shares = frequent[ranked.outputs]
     within = np.log10(np.maximum(ranked.counts, 1) / np.maximum(shares, 1))
     within[-1] = 0
     rare_total, rare_distinct = total - int(ranked.counts.sum()), distinct - len(common)
     discount = once / (once + 2 * twice) if rare_distinct and once else 0.0
     unseen = float(np.log10((discount * rare_distinct + 1) / (rare_total + 1)))
-    model = spark.sparkContext.broadcast((after, within))
+    model = spark.sparkContext.broadcast((network, within))
 
     @F.pandas_udf("n_tokens long, n_common long, base double, model double, rare array<binary>")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known, (after, within) = words.value, model.value
-        end, base = known.outputs[known.rank.get(END, -1)], np.log10(known.counts + 1)
+        known, (network, within) = words.value, model.value
+        base = np.log10(known.counts + 1)
         for texts in batches:
             rows = []
-            for text in texts:
-                own = tokens(text)
-                ranks = known.ranks(own)
-                outputs = known.outputs[ranks]
-                rare = np.flatnonzero(ranks == len(known.rank)).tolist()
-                rows.append((len(own), len(own) - len(rare), base[ranks].sum(),
-                             after[_followers(outputs, end), outputs].sum() + within[ranks].sum(),
-                             [own[i] for i in rare]))
+            for held in _held((np.array(tokens(text), object) for text in texts)):
+                ranks = [known.ranks(own) for own in held]
+                found = np.concatenate([bilinear.log_probabilities(network, part)
+                                        for part in bilinear.slices([known.outputs[r] for r in ranks])])
+                ends = np.cumsum([len(own) for own in held])
+                for own, rank, logs in zip(held, ranks, np.split(found, ends[:-1])):
+                    rare = own[rank == len(known.rank)].tolist()
+                    rows.append((len(own), len(own) - len(rare), base[rank].sum(),
+                                 logs.sum() / np.log(10) + within[rank].sum(), rare))
             yield pd.DataFrame(rows, columns=["n_tokens", "n_common", "base", "model", "rare"])
 
     parts = materialise(docs.select(F.monotonically_increasing_id().alias("row"), scored("text").alias("part"),
