@@ -23,6 +23,8 @@ from ledgerlake.llm.tables import materialise, new_folder
 MAGIC = b"\x1f\x8b\x08"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RANGE_BYTES = 32 << 20
+#: Tasks that read at most; with more ranges, each reads several.
+MOST_READERS = 50_000
 READ_BYTES = 1 << 20
 #: Bytes of a candidate that are unpacked to see whether it is a record.
 PROBE_BYTES = 512
@@ -57,7 +59,9 @@ def write_archives(pages: DataFrame, least_bytes: int = 0, date: str = "2000-01-
     """Write ``pages`` (page_id, url, html) to new archives and return their (path, bytes).
 
     Of pages with equal payloads of ``least_bytes`` or more, the least page_id is stored as a
-    response and the others refer to it. A null html is an empty payload. Files are complete
+    response and the others refer to it. A null html is an empty payload. Rows that repeat a page_id
+    each get a record, all responses if theirs is the least; a null page_id gives a response
+    without a number, and is never referred to unless all equal pages lack one. Files are complete
     before a task names them, so what a lost or repeated task left behind is never read.
     """
     folder = new_folder(pages.sparkSession, "archives")
@@ -152,7 +156,10 @@ def records_between(file, start: int, end: int) -> Iterator[bytes]:
 
 
 def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """Records of ``archives`` (path, bytes), in the columns of RECORD_SCHEMA."""
+    """Records of ``archives`` (path, bytes), in the columns of RECORD_SCHEMA.
+
+    Every range of ``range_bytes`` is read by a task of its own. Archives without bytes have no records.
+    """
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes)))
     ranges = archives.select("path", "bytes", starts.alias("start"))
     names = [x.split()[0] for x in RECORD_SCHEMA.split(", ")]
@@ -173,4 +180,6 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, types)
 
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD_SCHEMA)
+    # a number of its own keeps Spark from joining the ranges, whose rows are small, into one task
+    readers = min(max(1, ranges.count()), MOST_READERS)
+    return ranges.repartition(readers).mapInArrow(read, RECORD_SCHEMA)
