@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.functions.lineage import DEFAULT_RUN_TS, RunTs
 from ledgerlake.operators import ml, rollups
-from ledgerlake.plans import alerts, audits, gold, lakehouse, lending, models, monitoring, training
+from ledgerlake.plans import alerts, audits, early_warning, gold, lakehouse, lending, models, monitoring, training
 from ledgerlake.plans import silver as silver_plan
 from ledgerlake.plans.silver import publish_silver, silver
 from ledgerlake.sources import schema_check
@@ -351,6 +351,13 @@ def loan_default_scores(spark: SparkSession, source_dir: str, run_ts: RunTs = RU
     return models.loan_default_scores(loan_risk_scoring(spark, source_dir, run_ts, publish=False))
 
 
+def payment_failure_scores(spark: SparkSession, source_dir: str, run_ts: RunTs = RUN_TS,
+                           cutoff: str = "2025-01-01") -> DataFrame:
+    """Payments from ``cutoff`` on with their probability of failing, by what was known before their date."""
+    return early_warning.payment_failure_scores(
+        _current(spark, source_dir, "loans", run_ts), _current(spark, source_dir, "loan_payments", run_ts), cutoff)
+
+
 def payment_total_regression(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out loans with actual and least-squares predicted total payment amount."""
     return models.payment_regression(ml_training_table(spark, source_dir))
