@@ -71,7 +71,7 @@ def bronze_reject_report(spark: SparkSession, source_dir: str, run_ts: RunTs = N
     parts = []
     for entity, spec in SPECS.items():
         rows = stamped_rows(read_feed(spark, source_dir, spec.feed), spec, run_ts)
-        groups = (rows.withColumn("_rejected", missing_required(spec))
+        groups = (rows.withColumn("row_hash", row_hash(rows.columns)).withColumn("_rejected", missing_required(spec))
                   .groupBy(spec.key, "row_hash", "_rejected")
                   .agg(F.count(F.lit(1)).alias("_n")))
         parts.append(groups.agg(
