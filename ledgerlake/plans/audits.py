@@ -64,15 +64,17 @@ def bronze_reject_report(spark: SparkSession, source_dir: str, run_ts: RunTs = N
     """Per entity: rows read, rejected for a missing required value, collapsed as repeats,
     and written by the silver job. rows_read = missing + duplicate + written.
 
-    One scan per feed: every row is fingerprinted as the silver job does, rows are counted
-    per (key, row_hash, rejected) with map-side partial aggregation, and one small global
-    aggregate turns those groups into the four counts (each kept group is one silver row).
+    One scan per feed: every row is fingerprinted as the silver job does and moved to the task of its
+    fingerprint. Rows are counted there per (key, row_hash, rejected), so that no task holds the groups of
+    all that it reads, and one small global aggregate turns those groups into the four counts (each kept
+    group is one silver row).
     """
     parts = []
     for entity, spec in SPECS.items():
         rows = stamped_rows(read_feed(spark, source_dir, spec.feed), spec, run_ts)
-        groups = (rows.withColumn("row_hash", row_hash(rows.columns)).withColumn("_rejected", missing_required(spec))
-                  .groupBy(spec.key, "row_hash", "_rejected")
+        groups = (rows.select(spec.key, F.unhex(row_hash(rows.columns)).alias("_hash"),
+                              missing_required(spec).alias("_rejected"))
+                  .repartition("_hash").groupBy(spec.key, "_hash", "_rejected")
                   .agg(F.count(F.lit(1)).alias("_n")))
         parts.append(groups.agg(
             F.coalesce(F.sum("_n"), F.lit(0)).alias("rows_read"),

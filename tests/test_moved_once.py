@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerlake import jobs
 from ledgerlake.functions.lineage import DEFAULT_RUN_TS
 from ledgerlake.operators.cleaning import clean_entity
 from ledgerlake.plans.silver import publish_silver
@@ -50,3 +51,11 @@ def test_equal_texts_of_two_months_are_one_row(spark, by_folder):
     bronze = spark.createDataFrame(rows, FEED_SCHEMAS["account_txns"])
     out = clean_entity(bronze, TRANSACTIONS, DEFAULT_RUN_TS, by_folder=by_folder).collect()
     assert len(out) == len({r.row_hash for r in out}) == 2
+
+
+def test_rejects_are_counted_after_rows_have_moved(spark, feeds):
+    report = jobs.bronze_reject_report(spark, feeds)
+    counts = {r.entity: tuple(r)[1:] for r in report.collect()}
+    assert counts["transactions"] == (2400, 0, 0, 2400)
+    for scan in _plan(jobs.bronze_reject_report(spark, feeds)).split("Exchange hashpartitioning")[1:]:
+        assert "HashAggregate" not in scan.split("FileScan")[0]
