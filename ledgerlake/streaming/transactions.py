@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.functions.lineage import row_hash
 from ledgerlake.operators.cleaning import fill_defaults, parse_columns, require_values
+from ledgerlake.sources.storage import COMPRESSION
 from ledgerlake.specs import TRANSACTIONS
 
 
@@ -39,7 +40,7 @@ def start_silver_transactions(txns: DataFrame, table_path: str, checkpoint: str,
     writer = (silver_transaction_rows(txns).writeStream.format("parquet")
               .outputMode("append")
               .partitionBy(*TRANSACTIONS.partition_by)
-              .option("path", table_path)
+              .option("path", table_path).option("compression", COMPRESSION)
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
