@@ -35,6 +35,15 @@ def test_fingerprints_are_made_where_rows_arrive(spark, feeds, dedup, by_folder)
     assert "sha2(" in above and "sha2(" not in below and "Aggregate" not in below
 
 
+@pytest.mark.parametrize("by_folder", [False, True])
+def test_only_what_the_feed_holds_is_moved(spark, feeds, by_folder):
+    bronze = spark.read.parquet(f"{feeds}/account_txns.parquet")
+    plan = _plan(clean_entity(bronze, TRANSACTIONS, DEFAULT_RUN_TS, by_folder=by_folder))
+    below = plan.split("Exchange ")[1].split("\n", 1)[1]
+    assert "merchant" in below
+    assert not any(c in below for c in ("_text", "_folder", TRANSACTIONS.ingestion_column))
+
+
 def test_folders_get_few_files(spark, feeds, tmp_path):
     bronze = spark.read.parquet(f"{feeds}/account_txns.parquet").repartition(16)
     rows = clean_entity(bronze, TRANSACTIONS, DEFAULT_RUN_TS, by_folder=True)
