@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ledgerlake import jobs
 from ledgerlake.functions.lineage import DEFAULT_RUN_TS
+from ledgerlake.operators import cleaning
 from ledgerlake.operators.cleaning import clean_entity
 from ledgerlake.plans.silver import publish_silver
 from ledgerlake.specs import FEED_SCHEMAS, TRANSACTIONS
@@ -44,6 +47,17 @@ def test_only_what_the_feed_holds_is_moved(spark, feeds, by_folder):
     assert not any(c in below for c in ("_text", "_folder", TRANSACTIONS.ingestion_column))
 
 
+@pytest.mark.parametrize("by_folder", [False, True])
+def test_larger_feeds_are_dealt_to_more_tasks(spark, feeds, monkeypatch, by_folder):
+    bronze = spark.read.parquet(f"{feeds}/account_txns.parquet")
+    tasks = []
+    for size in (4096, 1024, 256):
+        monkeypatch.setattr(cleaning, "TASK_BYTES", size)
+        plan = _plan(clean_entity(bronze, TRANSACTIONS, DEFAULT_RUN_TS, by_folder=by_folder))
+        tasks.append(int(re.search(r", (\d+)\), REPARTITION_BY_NUM", plan)[1]))
+    assert tasks[0] * 3 < tasks[1] < tasks[2] / 3
+
+
 def test_folders_get_few_files(spark, feeds, tmp_path):
     bronze = spark.read.parquet(f"{feeds}/account_txns.parquet").repartition(16)
     rows = clean_entity(bronze, TRANSACTIONS, DEFAULT_RUN_TS, by_folder=True)
