@@ -10,6 +10,7 @@ from ledgerlake import jobs
 from ledgerlake.functions.lineage import DEFAULT_RUN_TS
 from ledgerlake.operators import cleaning
 from ledgerlake.operators.cleaning import clean_entity
+from ledgerlake.plans.lending import current_rows
 from ledgerlake.plans.silver import publish_silver
 from ledgerlake.specs import FEED_SCHEMAS, TRANSACTIONS
 
@@ -47,6 +48,14 @@ def test_only_what_the_feed_holds_is_moved(spark, feeds, by_folder):
     assert not any(c in below for c in ("_text", "_folder", TRANSACTIONS.ingestion_column))
 
 
+def test_current_rows_move_each_value_once(spark, feeds):
+    bronze = spark.read.parquet(f"{feeds}/account_txns.parquet")
+    rows = current_rows(clean_entity(bronze, TRANSACTIONS, DEFAULT_RUN_TS), TRANSACTIONS)
+    assert rows.count() == 2400
+    chosen = rows._jdf.queryExecution().optimizedPlan().toString().split("Aggregate ")[1].split("\n")[0]
+    assert chosen.count("merchant#") == 1 and "row_hash" not in chosen
+
+
 @pytest.mark.parametrize("by_folder", [False, True])
 def test_larger_feeds_are_dealt_to_more_tasks(spark, feeds, monkeypatch, by_folder):
     bronze = spark.read.parquet(f"{feeds}/account_txns.parquet")
