@@ -67,6 +67,13 @@ def test_larger_feeds_are_dealt_to_more_tasks(spark, feeds, monkeypatch, by_fold
     assert tasks[0] * 3 < tasks[1] < tasks[2] / 3
 
 
+def test_a_task_gets_no_more_than_its_memory_holds(spark):
+    feed = spark.range(1 << 20)
+    assert cleaning._tasks(feed)[0] > (8 << 20) / (4 << 20)
+    many = spark.range(1 << 25)
+    assert cleaning._tasks(many)[0] > (256 << 20) / (4 << 20)
+
+
 def test_folders_get_few_files(spark, feeds, tmp_path):
     bronze = spark.read.parquet(f"{feeds}/account_txns.parquet").repartition(16)
     rows = clean_entity(bronze, TRANSACTIONS, DEFAULT_RUN_TS, by_folder=True)
