@@ -130,3 +130,24 @@ def test_repeated_rows_and_null_ids_are_kept_alike(make_docs):
         (0, "some line of five words"), (4, ""), (4, "")]
     assert found.count() == 4
     assert lines.without_repeated_lines(make_docs(["x"]).limit(0)).count() == 0
+
+
+def test_words_are_hashed_together_and_only_long_ones_by_themselves():
+    texts = ["A  b\tC\vd e\r\n\n x", None, "", "a b c d e f\na\0 a", "é" * 40 + " w " + "x" * 33 + "\n" + "y" * 32, "X\n"]
+    word = lines._hashed_words()
+    together = lines.Lines.of(texts, word)
+    assert set(word) == {("é" * 40).encode(), b"x" * 33}
+    found = list(zip(together.text.tolist(), together.number.tolist()))
+    assert found == [(0, 0), (0, 2), (3, 0), (3, 1), (4, 0), (4, 1), (5, 0)]
+    sets = [set(together.shingle[together.line == n].tolist()) for n in range(len(found))]
+    assert sets == [set(lines.Lines.of([(texts[t] or "").split("\n")[n]], word).shingle.tolist()) for t, n in found]
+    assert sets[0] < sets[2] and sets[1] == sets[6] and len(set().union(*sets)) == 6
+
+
+def test_shingles_are_sorted_by_line_and_the_rarest_first():
+    found = lines.Lines.of(["a b c d e f g h a b c d e\nx y\nb c d e f g"] * 3, lines._hashed_words())
+    counts = np.arange(1 << lines.COUNT_BITS) % 7
+    shingle, line = lines._distinct(found, lines._by_rarity(found.shingle, lines._places(counts)))
+    order = sorted(set(zip(found.line.tolist(), counts[lines._count_places(found.shingle)].tolist(),
+                           found.shingle.tolist())))
+    assert list(zip(line.tolist(), shingle.tolist())) == [(at, s) for at, _, s in order]
