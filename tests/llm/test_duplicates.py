@@ -151,3 +151,12 @@ def test_shingles_are_sorted_by_line_and_the_rarest_first():
     order = sorted(set(zip(found.line.tolist(), counts[lines._count_places(found.shingle)].tolist(),
                            found.shingle.tolist())))
     assert list(zip(line.tolist(), shingle.tolist())) == [(at, s) for at, _, s in order]
+
+
+def test_rare_shingles_are_listed_once_to_find_the_shared_ones(spark, monkeypatch):
+    monkeypatch.setattr(lines, "materialise", lambda df, purpose: df)
+    sets = spark.createDataFrame([(1, [7, 8], 2, 0, (1, 0)), (2, [9, 7], 2, 0, (1, 1)), (3, [5], 1, 0, (2, 0))],
+                                 "key long, rare array<long>, size int, parity long, first struct<doc:long,line:int>")
+    shared = lines._shared_places(sets)
+    assert shared._jdf.queryExecution().optimizedPlan().toString().count("Generate ") == 1
+    assert {(r.key, r.place, r.shingle) for r in shared.collect()} == {(1, 0, 7), (2, 1, 7)}
